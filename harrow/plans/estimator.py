@@ -257,7 +257,7 @@ def export_paths(requests: DataFrame, bucket: str) -> DataFrame:
     )
 
 
-def write_estimate_files(paths: DataFrame, rows: DataFrame, target: str) -> None:
+def write_estimate_files(paths: DataFrame, rows: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Write one CSV with header per path under ``target`` (one folder per path).
 
     Where requests share a path, the last by ``received_at`` then
@@ -282,7 +282,7 @@ def write_estimate_files(paths: DataFrame, rows: DataFrame, target: str) -> None
         lines.repartition("path")
         .sortWithinPartitions("path", "_part", "store", "age_Group")
         .select("path", "value")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy("path")
         .text(target)
     )

@@ -569,3 +569,32 @@ def rerun_person_load_job(spark: SparkSession, root: str) -> DataFrame:
                             run_id=f"person-load-{day.isoformat()}-1", run_id2=f"person-load-{day.isoformat()}-2")
     return out["master"]
 
+
+
+MASTER_EXTRACT_COLUMNS = ["P_ID", "CustomerID", "LastName", "FirstName", "Store", "SycleExportDate"]
+DEFAULT_SINCE = dt.date(2025, 1, 1)
+
+
+def read_master_from_database(spark: SparkSession, conn, table: str, since: dt.date,
+                              columns: list[str] = MASTER_EXTRACT_COLUMNS, partitions: int = 8) -> DataFrame:
+    """Master rows exported since ``since``: the filter runs in the database, the read is split on P_ID."""
+    from harrow.sources.database import read_table_query
+
+    return read_table_query(
+        spark, conn, table, columns,
+        predicate=F.col("SycleExportDate") >= F.lit(since),
+        split_column="P_ID", partitions=partitions,
+    )
+
+
+def read_master_from_database_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the master into an in-process database, then read it back through the connection."""
+    import uuid
+
+    from harrow.sources.database import cast_like, embedded_connection, write_table
+
+    master = _master(spark, root)
+    conn = embedded_connection(f"master_{uuid.uuid4().hex[:12]}")
+    write_table(master, conn, "PERSON_MASTER")
+    out = read_master_from_database(spark, conn, "PERSON_MASTER", DEFAULT_SINCE)
+    return cast_like(out, master)
