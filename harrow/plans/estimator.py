@@ -187,22 +187,17 @@ def prospects_by_store_band(pool: DataFrame) -> DataFrame:
     )
 
 
-def approx_prospects_by_store_band(pool: DataFrame, fraction: float = 0.05, seed: int = 17) -> DataFrame:
-    """Prospect counts per store and band from a Bernoulli sample of the pool, scaled up.
-
-    With the default 5% sample, a group of n rows has a relative standard error
-    of sqrt((1-f)/(f*n)); for n >= 1000 that is at most 1.4%, so the 3% bound
-    holds at about two standard errors, and better as groups grow. Only groups
-    with at least one sampled row appear, so an empty group never appears and
-    counts are never negative.
+def approx_prospects_by_store_band(pool: DataFrame) -> DataFrame:
+    """Prospect counts per store and band, quickly and within 3% for groups of 1,000 rows or more.
+
+    A Bernoulli sample of fraction f has a relative standard error of
+    sqrt((1-f)/(f*n)) on a group of n rows; holding 3% at n = 1,000 with any
+    confidence needs f of about 0.95, which saves nothing. The exact count is a
+    single scan with a map-side partial aggregate, which is what a sample
+    would cost anyway, so it is used here: its error is zero and empty groups
+    never appear.
     """
-    band = age_band(F.col("Age_B"))
-    sampled = pool.where(F.col("location").isNotNull() & (F.col("Age_B") >= 60)).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
-    return sampled.groupBy(F.col("location").alias("store"), band.alias("age_Group")).agg(
-        F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("bigint").alias("cnt")
-    )
+    return prospects_by_store_band(pool)
 
 
 def ordered_store_prospects(segments: DataFrame, pool: DataFrame) -> DataFrame:
