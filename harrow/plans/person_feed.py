@@ -293,8 +293,15 @@ def upsert_person_master(lines: DataFrame, master: DataFrame, export_date: dt.da
                          load_date: dt.date | None = None) -> DataFrame:
     """The master after one load: updated rows plus distinct new rows with new IDs."""
     frames = load_frames(lines, master, export_date, load_date)
-    inserted = assign_person_ids(frames["distinct_new"], next_person_id(master))
-    return frames["updated"].unionByName(inserted)
+    return upsert_clean_rows(master, frames["clean"])
+
+
+def upsert_clean_rows(master: DataFrame, clean: DataFrame) -> DataFrame:
+    """Apply one load's cleaned rows to the master: update changed persons, insert distinct new ones."""
+    master = master.select(*MASTER_COLUMNS)
+    updated = update_master_persons(master, detect_changed_persons(master, clean))
+    inserted = assign_person_ids(dedupe_new_persons(find_new_persons(master, clean)), next_person_id(master))
+    return updated.unionByName(inserted)
 
 
 # ---------------------------------------------------------------- counts
@@ -435,14 +442,22 @@ def _stop_if(fail_after: str | None, step: str) -> None:
 def backfill_person_master(spark: SparkSession, lines: DataFrame, master: DataFrame, out_root: str) -> DataFrame:
     """Replay every export date, ascending, each load reading the previous result.
 
-    Each step's master is written to its own folder and read back, so the
-    next step starts from a short plan and a lost executor recomputes only
-    the current step.
+    Every person file is staged, validated and cleaned once, in one job, and
+    written partitioned by export date; each daily step then reads only its
+    own date's partition. Each step's master is written to its own folder and
+    read back, so the next step starts from a short plan and a lost executor
+    recomputes only the current step.
     """
+    clean_path = f"{out_root}/backfill/clean"
+    staged = validate_person_feed(stage_person_feed(lines))
+    clean_person_rows(typed_person_rows(staged)).write.mode("errorifexists").partitionBy(
+        "SycleExportDate").parquet(clean_path)
+    cleaned = spark.read.parquet(clean_path)
     current = master.select(*MASTER_COLUMNS)
     for day in export_dates(lines):
         target = f"{out_root}/backfill/{day.isoformat()}"
-        upsert_person_master(lines, current, day, day).write.mode("errorifexists").parquet(target)
+        clean = cleaned.where(F.col("SycleExportDate") == F.lit(day)).select(*ROW_KEYS, *CLEAN_COLUMNS)
+        upsert_clean_rows(current, clean).write.mode("errorifexists").parquet(target)
         current = spark.read.parquet(target)
     return current
 
