@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harrow.functions.dates import is_bad_date
+from harrow.functions.dates import is_bad_date, parse_date
 from harrow.functions.text import visible_length
 
 CAST_MESSAGE = "| Error Column Name is [{column}] and value is : ("
@@ -122,3 +122,30 @@ def cast_failures(df: DataFrame, types: dict[str, T.DataType], keys: list[str])
     ])
     exploded = df.select(*keys, F.explode(entries).alias("_e"))
     return exploded.where(F.col("_e.bad")).select(*keys, "_e.column_name", "_e.value")
+
+
+def conform_to_schema(df: DataFrame, schema: T.StructType, truncate: bool = True) -> DataFrame:
+    """Rows in the shape of ``schema``: matched by name, converted, cut to limits; missing columns NULL.
+
+    Dates follow the feed's date rule (junk gives NULL), strings longer than
+    their ``max_length`` are cut when ``truncate`` is set, other types are
+    converted with ``try_cast``.
+    """
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name not in present:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.DateType):
+            value = parse_date(value.cast("string"))
+        elif isinstance(field.dataType, T.StringType):
+            limit = max_length(field)
+            value = value.cast("string")
+            if truncate and limit is not None:
+                value = F.left(value, F.lit(limit))
+        else:
+            value = value.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
