@@ -24,6 +24,7 @@ def object_keys(text: Column) -> Column:
 
 
 def has_key(keys: Column, name: str) -> Column:
+    """True when ``keys`` (an array of key names) holds ``name``."""
     return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
 
 
@@ -38,14 +39,17 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True for a JSON object."""
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
 def is_json_null(v: Column) -> Column:
+    """True for a JSON null (a present key with null value)."""
     return F.coalesce(kind(v) == "VOID", F.lit(False))
 
 
 def is_number(v: Column) -> Column:
+    """True for a JSON number."""
     t = kind(v)
     return F.coalesce(t.isin(INTEGER_TYPES + FLOAT_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 

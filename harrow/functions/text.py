@@ -23,10 +23,12 @@ def grade_code(value: Column) -> Column:
 
 
 def trimmed_or_blank(value: Column) -> Column:
+    """Trimmed of spaces, NULL as ''."""
     return F.coalesce(F.trim(value), F.lit(""))
 
 
 def blank_if_null(value: Column) -> Column:
+    """NULL as '', anything else unchanged."""
     return F.coalesce(value, F.lit(""))
 
 

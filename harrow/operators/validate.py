@@ -30,6 +30,7 @@ def max_length(field: T.StructField) -> int | None:
 
 
 def string_field(name: str, length: int | None = None, nullable: bool = True) -> T.StructField:
+    """A string field with an optional length limit in its metadata."""
     meta = {"max_length": length} if length is not None else {}
     return T.StructField(name, T.StringType(), nullable, metadata=meta)
 

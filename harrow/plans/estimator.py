@@ -385,10 +385,12 @@ def _pool(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_estimate_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every estimate request checked: valid, or the message of its first failing check."""
     return validate_estimate_requests(_requests(spark, root))
 
 
 def explode_order_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per surviving segment of every valid estimate request."""
     return explode_order_segments(_requests(spark, root))
 
 
@@ -400,18 +402,22 @@ def order_metadata_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_store_prospects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pool rows of the stores named by any surviving segment."""
     return ordered_store_prospects(explode_order_segments(_requests(spark, root)), _pool(spark, root))
 
 
 def prospects_by_store_band_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prospect counts per store and age band over the whole pool."""
     return prospects_by_store_band(_pool(spark, root))
 
 
 def approx_prospects_by_store_band_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prospect counts per store and band within 3% (computed exactly, see the operator)."""
     return approx_prospects_by_store_band(_pool(spark, root))
 
 
 def segment_band_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Band counts of each surviving segment's store."""
     return segment_band_counts(explode_order_segments(_requests(spark, root)), prospects_by_store_band(_pool(spark, root)))
 
 
@@ -422,6 +428,7 @@ def estimate_prospects_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def estimate_prospects_distinct_stores_job(spark: SparkSession, root: str) -> DataFrame:
+    """The estimator with each ordered store reported once per request."""
     out = run_estimator(
         spark, _requests(spark, root), _pool(spark, root), new_location(spark, "estimator"), distinct_stores=True
     )
@@ -429,10 +436,12 @@ def estimate_prospects_distinct_stores_job(spark: SparkSession, root: str) -> Da
 
 
 def export_estimate_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """The estimator run; returns the manifest of the CSV files it wrote."""
     out = run_estimator(spark, _requests(spark, root), _pool(spark, root), new_location(spark, "estimator"))
     return out["manifest"]
 
 
 def order_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The estimator run; returns one outcome per estimate request."""
     out = run_estimator(spark, _requests(spark, root), _pool(spark, root), new_location(spark, "estimator"))
     return out["outcomes"]

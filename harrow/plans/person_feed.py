@@ -261,11 +261,13 @@ def dedupe_new_persons(new_rows: DataFrame) -> DataFrame:
 
 
 def next_person_id(master: DataFrame) -> int:
+    """The first identifier a new person can take: one above the master's largest."""
     top = master.agg(F.max("P_ID")).first()[0]
     return int(top or 0) + 1
 
 
 def assign_person_ids(distinct_new: DataFrame, start: int) -> DataFrame:
+    """Distinct new persons numbered from ``start``, in master column order."""
     return assign_surrogate_keys(distinct_new, "P_ID", start=start).select(*MASTER_COLUMNS)
 
 
@@ -497,16 +499,19 @@ def _one_load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def validate_person_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged row of every person file, flagged and with all reasons listed."""
     return validate_person_feed(stage_person_feed(_lines(spark, root))).select(
         "file_name", "line_no", "CustomerID", "GoodToImport", "ErrorDescription"
     )
 
 
 def find_cast_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Birth and purchase dates of the feed that are not dates."""
     return find_cast_failures(_lines(spark, root))
 
 
 def find_overlong_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed values longer than the typed table allows."""
     return find_overlong_values(_lines(spark, root))
 
 
@@ -518,54 +523,66 @@ def typed_person_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_person_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failing staged rows of every person file, written as the quarantine table."""
     target = new_location(spark, "quarantine_person_rows")
     quarantine_person_rows(validate_person_feed(stage_person_feed(_lines(spark, root)))).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def feed_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per person file: rows, passing and failing rows, distinct customers, repeated lines."""
     return feed_quality_report(_lines(spark, root))
 
 
 def clean_person_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """The latest load's typed rows in the master's insert form."""
     return _one_load(spark, root)["clean"]
 
 
 def detect_changed_persons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Master persons whose tracked attributes differ from a row of the latest load."""
     return _one_load(spark, root)["changed"].select("P_ID", "file_name", "line_no", "changed_columns")
 
 
 def update_master_persons_job(spark: SparkSession, root: str) -> DataFrame:
+    """The master with changed persons' tracked attributes overwritten by the latest load."""
     return _one_load(spark, root)["updated"]
 
 
 def find_new_persons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the latest load whose key matches no master person."""
     return _one_load(spark, root)["new"]
 
 
 def dedupe_new_persons_job(spark: SparkSession, root: str) -> DataFrame:
+    """The latest load's new persons reduced to distinct rows."""
     return _one_load(spark, root)["distinct_new"]
 
 
 def assign_person_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """The latest load's distinct new persons with identifiers continuing the master's."""
     master = _master(spark, root)
     return assign_person_ids(_one_load(spark, root)["distinct_new"], next_person_id(master))
 
 
 def upsert_person_master_job(spark: SparkSession, root: str) -> DataFrame:
+    """The master after the latest load: updates plus inserts, nothing deleted."""
     lines = _lines(spark, root)
     return upsert_person_master(lines, _master(spark, root), default_export_date(lines))
 
 
 def count_run_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per export date, the rows staged, passed, failed, inserted and updated by its load."""
     return count_run_rows(_lines(spark, root), _master(spark, root))
 
 
 def duplicate_master_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys held by more than one master row."""
     return duplicate_master_keys(_master(spark, root))
 
 
 def load_person_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """The full daily load of the latest export date, with run log; returns the new master."""
     lines = _lines(spark, root)
     day = default_export_date(lines)
     out = load_person_feed(spark, lines, _master(spark, root), day, new_location(spark, "person_load"),
@@ -574,10 +591,12 @@ def load_person_feed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_person_master_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every export date loaded in order onto the starting master; returns the final master."""
     return backfill_person_master(spark, _lines(spark, root), _master(spark, root), new_location(spark, "backfill"))
 
 
 def rerun_person_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """A load that fails after the typed table, then succeeds on restart; returns the master."""
     lines = _lines(spark, root)
     day = default_export_date(lines)
     out = rerun_person_load(spark, lines, _master(spark, root), day, new_location(spark, "person_rerun"),

@@ -15,10 +15,12 @@ from pyspark.errors import AnalysisException
 
 
 def batch_path(table: str, batch_id: int) -> str:
+    """The partition folder of one batch."""
     return f"{table}/batch={batch_id}"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one batch's rows, replacing whatever an earlier run of the same batch wrote."""
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
@@ -34,6 +36,7 @@ def read_before(spark: SparkSession, table: str, batch_id: int, schema: str | No
 
 
 def read_all(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every batch partition of a table; None when nothing was written yet."""
     try:
         df = spark.read.parquet(table)
     except AnalysisException:

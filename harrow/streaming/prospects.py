@@ -50,12 +50,14 @@ def metadata_state(requests: DataFrame) -> DataFrame:
 
 
 def merge_metadata(states: DataFrame) -> DataFrame:
+    """Fold metadata states: the latest request per order wins and counts add up."""
     return states.groupBy("orderId", "version").agg(
         F.max_by("last", F.col("last.at")).alias("last"), F.sum("n").alias("n")
     )
 
 
 def metadata_from_state(state: DataFrame, now: dt.datetime) -> DataFrame:
+    """The order metadata table of a folded state."""
     return state.select(
         "orderId", "version", F.col("last.segments").alias("segments"), F.lit("B2C").alias("dataset"),
         F.col("last.OrderQuantity").alias("OrderQuantity"),
@@ -66,6 +68,7 @@ def metadata_from_state(state: DataFrame, now: dt.datetime) -> DataFrame:
 
 def answer_batch(spark: SparkSession, requests: DataFrame, batch_id: int, out_root: str, now: dt.datetime,
                  bucket: str) -> None:
+    """Answer one micro-batch of requests; every output is this batch's own partition."""
     requests = requests.where(F.col("function_name") == E.ESTIMATE_FUNCTION).persist()
     # Metadata first, as the estimator merges before it checks segments.
     state = metadata_state(requests)
@@ -123,6 +126,7 @@ def stream_prospect_estimates(spark: SparkSession, landing: str, pool: DataFrame
 
 
 def current_estimates(spark: SparkSession, out_root: str) -> DataFrame:
+    """All estimate rows answered so far."""
     rows = batches.read_all(spark, f"{out_root}/estimates")
     if rows is None:
         raise ValueError("no batch has been answered yet")
@@ -130,6 +134,7 @@ def current_estimates(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def current_metadata(spark: SparkSession, out_root: str, now: dt.datetime = E.DEFAULT_NOW) -> DataFrame:
+    """The order metadata as of the last answered batch."""
     last = batches.latest_batch(spark, f"{out_root}/metadata_state")
     if last is None:
         raise ValueError("no batch has been answered yet")

@@ -68,4 +68,5 @@ def current_log(spark: SparkSession, out_root: str, keep_errors: bool = False) -
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Every envelope set aside so far, with its reason."""
     return batches.read_all(spark, f"{out_root}/quarantine")

@@ -39,6 +39,7 @@ GROUP = ["store_code", "sale_date"]
 
 
 def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: str) -> None:
+    """Add one micro-batch of landed lines: new line keys, new receipts and the batch's contribution."""
     lines = silver_receipt_lines(landed).select(*LINE_KEY, *GROUP, "quantity", "amount")
     seen = batches.read_before(spark, f"{out_root}/line_keys", batch_id)
     if seen is not None:
@@ -63,6 +64,7 @@ def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: s
 
 def stream_store_revenue(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
                          wait: bool = True) -> StreamingQuery:
+    """Run the stream over everything landed so far (and stop), resuming from ``checkpoint``."""
     stream = landed_stream(spark, landing, RECEIPT_LINE_SCHEMA, max_files)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: add_batch(spark, df, batch_id, out_root))
