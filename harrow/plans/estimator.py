@@ -200,6 +200,36 @@ def approx_prospects_by_store_band(pool: DataFrame) -> DataFrame:
     return prospects_by_store_band(pool)
 
 
+MIN_PLAUSIBLE_AGE = 1
+MAX_PLAUSIBLE_AGE = 120
+
+
+def pool_quality_by_store(pool: DataFrame) -> DataFrame:
+    """Per store (location upper-cased and trimmed): what exact-match counting leaves out.
+
+    Columns: ``store`` (the canonical form; NULL for rows without a location),
+    ``rows``, ``variant_location_rows`` (location written differently from the
+    canonical form, so an order for the canonical store never counts them),
+    ``null_age_rows``, ``implausible_age_rows`` (below 1 or above 120, still
+    counted as 70+ by the estimator when high) and ``repeated_rows`` (exact
+    copies of an earlier row). Copies are found by grouping whole rows, a
+    partial aggregate, so a store holding a third of the pool costs one row
+    per distinct row and map task.
+    """
+    canonical = F.upper(F.trim(F.col("location")))
+    copies = pool.groupBy("prospect_id", "location", "Age_B", "loaded_on").agg(F.count(F.lit(1)).alias("_n"))
+    age = F.col("Age_B")
+    implausible = (age < MIN_PLAUSIBLE_AGE) | (age > MAX_PLAUSIBLE_AGE)
+    return copies.groupBy(canonical.alias("store")).agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("location") != canonical, F.col("_n")).otherwise(0)).cast("bigint")
+        .alias("variant_location_rows"),
+        F.sum(F.when(age.isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_age_rows"),
+        F.sum(F.when(implausible, F.col("_n")).otherwise(0)).cast("bigint").alias("implausible_age_rows"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"),
+    )
+
+
 def ordered_store_prospects(segments: DataFrame, pool: DataFrame) -> DataFrame:
     """Pool rows whose location equals a store named by any surviving segment."""
     stores = segments.select(F.col("StoreNumber").alias("location")).where(F.col("location").isNotNull())
@@ -416,6 +446,11 @@ def approx_prospects_by_store_band_job(spark: SparkSession, root: str) -> DataFr
     return approx_prospects_by_store_band(_pool(spark, root))
 
 
+def pool_quality_by_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per canonical store, pool rows the exact-match counts leave out, and repeated rows."""
+    return pool_quality_by_store(_pool(spark, root))
+
+
 def segment_band_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Band counts of each surviving segment's store."""
     return segment_band_counts(explode_order_segments(_requests(spark, root)), prospects_by_store_band(_pool(spark, root)))
