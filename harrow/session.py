@@ -59,8 +59,11 @@ def spread(df: DataFrame) -> DataFrame:
     A large unsplittable file arrives as one partition; below the session's
     default parallelism the rows are dealt round-robin across that many
     partitions. Inputs that already have enough partitions, as any large
-    input does, are returned unchanged and pay no shuffle.
+    input does, are returned unchanged and pay no shuffle, and so are
+    streams, whose micro-batches are sized by the source.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

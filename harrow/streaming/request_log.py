@@ -1,11 +1,19 @@
 """The request log kept current from a stream of pushed envelopes.
 
-Each micro-batch decodes its envelopes, sets undecodable ones aside in the
-quarantine table, folds the decoded messages per key and merges that fold into
-the previous batch's state (``first`` message by ``seq`` keeps the row, the
-``last`` gives the errors). The fold is associative and commutative, so the
-final log is the same however the stream was cut into batches, stopped and
-restarted. There is no watermark: a message merges however late it arrives.
+Two streaming queries read the landed envelopes:
+
+* the quarantine query appends every envelope that does not decode, with its
+  reason, through the file sink, so the log never stops on bad input;
+* the log query folds decoded messages with a streaming aggregation whose
+  state lives in the state store: per real key the first message by ``seq``
+  (the row) and the latest errors, and one group per unkeyed message. In
+  update mode each micro-batch emits only the groups it touched, and
+  ``foreachBatch`` writes them as that batch's own partition (overwritten if
+  the batch is replayed).
+
+The current log is the latest emitted version of every group. The fold is by
+``seq``, not by arrival, so batching, restarts and late messages do not change
+it; there is no watermark, so a message merges however late it is.
 """
 
 from __future__ import annotations
@@ -13,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,40 +40,51 @@ ENVELOPE_SCHEMA = T.StructType([
 ])
 
 
-def merge_batch(spark: SparkSession, envelopes: DataFrame, batch_id: int, out_root: str,
-                now: dt.datetime = L.DEFAULT_NOW) -> None:
-    """Merge one batch of envelopes into the log state; replaying a batch rewrites the same output."""
-    batches.write_batch(L.quarantine_bad_envelopes(envelopes), f"{out_root}/quarantine", batch_id)
-    fresh = L.fold_messages(L.log_fields_with_defaults(L.decode_log_envelopes(envelopes), now))
-    previous = batches.latest_batch(spark, f"{out_root}/state", before=batch_id)
-    if previous is not None:
-        prior = spark.read.parquet(batches.batch_path(f"{out_root}/state", previous))
-        fresh = L.merge_states(prior.unionByName(fresh))
-    batches.write_batch(fresh, f"{out_root}/state", batch_id)
+def folded_stream(envelopes: DataFrame, now: dt.datetime = L.DEFAULT_NOW) -> DataFrame:
+    """The streaming fold of decoded messages: one group per real key or unkeyed message."""
+    fields = L.log_fields_with_defaults(L.decode_log_envelopes(envelopes), now)
+    return L.fold_messages(fields)
 
 
 def stream_request_log(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
-                       now: dt.datetime = L.DEFAULT_NOW, wait: bool = True) -> StreamingQuery:
-    """Run the stream over everything landed so far (and stop), resuming from ``checkpoint``."""
-    stream = landed_stream(spark, landing, ENVELOPE_SCHEMA, max_files)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, out_root, now))
-        .option("checkpointLocation", checkpoint)
+                       now: dt.datetime = L.DEFAULT_NOW, wait: bool = True) -> list[StreamingQuery]:
+    """Run both queries over everything landed so far (and stop), resuming from ``checkpoint``."""
+    envelopes = landed_stream(spark, landing, ENVELOPE_SCHEMA, max_files)
+    quarantine = (
+        L.quarantine_bad_envelopes(envelopes).writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True)
+        .start(f"{out_root}/quarantine")
+    )
+    log = (
+        folded_stream(envelopes, now).writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: batches.write_batch(df, f"{out_root}/updates", batch_id))
+        .option("checkpointLocation", f"{checkpoint}/log")
         .trigger(availableNow=True)
         .start()
     )
     if wait:
-        query.awaitTermination()
-    return query
+        quarantine.awaitTermination()
+        log.awaitTermination()
+    return [quarantine, log]
+
+
+def current_state(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest emitted version of every group, across all batches written so far."""
+    updates = spark.read.parquet(f"{out_root}/updates")
+    group = F.struct(
+        F.when(L.is_keyed(F.col("log_uuid")), F.col("log_uuid")).alias("key"),
+        F.when(~L.is_keyed(F.col("log_uuid")), F.col("first.seq")).alias("seq"),
+    )
+    latest = updates.groupBy(group.alias("_group")).agg(
+        F.max_by(F.struct("log_uuid", "first", "last", "last_error"), F.col("batch")).alias("_v")
+    )
+    return latest.select("_v.*")
 
 
 def current_log(spark: SparkSession, out_root: str, keep_errors: bool = False) -> DataFrame:
     """The request log as of the last merged batch."""
-    last = batches.latest_batch(spark, f"{out_root}/state")
-    if last is None:
-        raise ValueError("no batch has been merged yet")
-    state = spark.read.parquet(batches.batch_path(f"{out_root}/state", last))
-    return L.log_from_state(state, keep_errors)
+    return L.log_from_state(current_state(spark, out_root), keep_errors)
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame | None:

@@ -2,9 +2,10 @@
 
 Each micro-batch cleans its lines as silver does, drops lines whose key was
 already counted by an earlier batch (retries and repeats land the same line
-again), records the new line keys and the receipts first seen for each store
-and day, and writes the batch's additive contribution (lines, receipts,
-units, revenue) per store and day. The report is the sum of contributions.
+again), records the new line keys (partitioned by sale date, so later lookups
+read only the dates they need) and counts the receipts first seen for each
+store and day, then writes the batch's additive contribution (lines,
+receipts, units, revenue) per store and day. The report is the sum of contributions.
 Late lines simply add to their sale day's group. Every batch output is its own
 partition, overwritten on replay, so batching and restarts do not change the
 result.
@@ -39,27 +40,37 @@ GROUP = ["store_code", "sale_date"]
 
 
 def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: str) -> None:
-    """Add one micro-batch of landed lines: new line keys, new receipts and the batch's contribution."""
-    lines = silver_receipt_lines(landed).select(*LINE_KEY, *GROUP, "quantity", "amount")
+    """Add one micro-batch of landed lines: new line keys, new receipts and the batch's contribution.
+
+    Seen keys are stored partitioned by sale date. A batch reads only the
+    partitions of the sale dates it holds (a list of days, bounded by the
+    calendar), so each lookup costs the touched days, not the whole history.
+    """
+    landed_lines = silver_receipt_lines(landed).select(*LINE_KEY, *GROUP, "quantity", "amount").persist()
+    days = [r[0] for r in landed_lines.select("sale_date").distinct().collect()]
     seen = batches.read_before(spark, f"{out_root}/line_keys", batch_id)
+    lines = landed_lines
     if seen is not None:
-        lines = lines.join(seen, LINE_KEY, "left_anti")
-    batches.write_batch(lines.select(*LINE_KEY, *GROUP), f"{out_root}/line_keys", batch_id)
-    fresh = spark.read.parquet(batches.batch_path(f"{out_root}/line_keys", batch_id))
-    new_lines = lines.join(fresh.select(*LINE_KEY), LINE_KEY, "left_semi")
+        seen = seen.where(F.col("sale_date").isin(days))
+        lines = lines.join(seen.select(*LINE_KEY, "sale_date"), [*LINE_KEY, "sale_date"], "left_anti")
+    lines = lines.persist()
+    lines.select(*LINE_KEY, *GROUP).write.mode("overwrite").partitionBy("sale_date").parquet(
+        batches.batch_path(f"{out_root}/line_keys", batch_id)
+    )
 
-    receipts = new_lines.select(*GROUP, "receipt_id").distinct()
-    seen_receipts = batches.read_before(spark, f"{out_root}/line_keys", batch_id)
-    if seen_receipts is not None:
-        receipts = receipts.join(seen_receipts.select(*GROUP, "receipt_id"), [*GROUP, "receipt_id"], "left_anti")
+    receipts = lines.select(*GROUP, "receipt_id").distinct()
+    if seen is not None:
+        receipts = receipts.join(seen.select(*GROUP, "receipt_id").distinct(), [*GROUP, "receipt_id"], "left_anti")
     receipt_counts = receipts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("receipt_count"))
-    sums = new_lines.groupBy(*GROUP).agg(
+    sums = lines.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("amount").cast("decimal(31,2)").alias("revenue"),
     )
     delta = sums.join(receipt_counts, GROUP, "left").fillna(0, subset=["receipt_count"])
     batches.write_batch(delta, f"{out_root}/deltas", batch_id)
+    lines.unpersist()
+    landed_lines.unpersist()
 
 
 def stream_store_revenue(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
