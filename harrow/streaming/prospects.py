@@ -2,14 +2,15 @@
 
 The pool is read as a table: its counts per store and band are computed once
 when the stream starts and written to a small table every micro-batch joins,
-so a batch never rescans the pool. Each micro-batch then:
-
-* merges its requests into the order metadata state (per order and version:
-  the latest request's JSON, and how many requests came), folding with the
-  previous state so the result does not depend on how requests were batched;
-* writes its estimate rows, log messages and outcomes;
-* writes one CSV per valid request that, so far, is the latest for its path,
-  and records it in the file manifest; the effective file of a path is the
+so a batch never rescans the pool. Two queries read the landed requests:
+
+* a streaming aggregation keeps the order metadata in the state store (per
+  order and version: the latest request's JSON, and how many requests came);
+  in update mode each batch writes only the orders it touched, and the
+  metadata table is the latest version of each, whatever the batching;
+* the answering query writes each batch's estimate rows, log messages and
+  outcomes, and one CSV per valid request that, so far, is the latest for its
+  path, recorded in the file manifest; the effective file of a path is the
   one written for its latest request.
 
 Every batch writes only its own partitions, overwritten on replay.
@@ -49,13 +50,6 @@ def metadata_state(requests: DataFrame) -> DataFrame:
     )
 
 
-def merge_metadata(states: DataFrame) -> DataFrame:
-    """Fold metadata states: the latest request per order wins and counts add up."""
-    return states.groupBy("orderId", "version").agg(
-        F.max_by("last", F.col("last.at")).alias("last"), F.sum("n").alias("n")
-    )
-
-
 def metadata_from_state(state: DataFrame, now: dt.datetime) -> DataFrame:
     """The order metadata table of a folded state."""
     return state.select(
@@ -70,14 +64,6 @@ def answer_batch(spark: SparkSession, requests: DataFrame, batch_id: int, out_ro
                  bucket: str) -> None:
     """Answer one micro-batch of requests; every output is this batch's own partition."""
     requests = requests.where(F.col("function_name") == E.ESTIMATE_FUNCTION).persist()
-    # Metadata first, as the estimator merges before it checks segments.
-    state = metadata_state(requests)
-    previous = batches.latest_batch(spark, f"{out_root}/metadata_state", before=batch_id)
-    if previous is not None:
-        prior = spark.read.parquet(batches.batch_path(f"{out_root}/metadata_state", previous))
-        state = merge_metadata(prior.unionByName(state))
-    batches.write_batch(state, f"{out_root}/metadata_state", batch_id)
-
     counts = spark.read.parquet(f"{out_root}/pool_counts")
     rows = E.estimate_rows(E.explode_order_segments(requests), counts, now)
     batches.write_batch(rows, f"{out_root}/estimates", batch_id)
@@ -108,21 +94,31 @@ def answer_batch(spark: SparkSession, requests: DataFrame, batch_id: int, out_ro
 
 def stream_prospect_estimates(spark: SparkSession, landing: str, pool: DataFrame, out_root: str, checkpoint: str,
                               now: dt.datetime = E.DEFAULT_NOW, bucket: str = E.DEFAULT_BUCKET,
-                              max_files: int = 1, wait: bool = True) -> StreamingQuery:
+                              max_files: int = 1, wait: bool = True) -> list[StreamingQuery]:
     """Answer every request landed so far, resuming from ``checkpoint``; pool counts are taken once per start."""
     E.prospects_by_store_band(pool).write.mode("overwrite").parquet(f"{out_root}/pool_counts")
     stream = landed_stream(spark, landing, REQUEST_SCHEMA, max_files)
-    query = (
+    metadata = (
+        metadata_state(stream).writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: batches.write_batch(df, f"{out_root}/metadata_updates", batch_id))
+        .option("checkpointLocation", f"{checkpoint}/metadata")
+        .trigger(availableNow=True)
+        .start()
+    )
+    # Metadata is merged before answers are computed, as the estimator merges before it checks segments.
+    if wait:
+        metadata.awaitTermination()
+    answers = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: answer_batch(spark, df, batch_id, out_root, now, bucket)
         )
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{checkpoint}/answers")
         .trigger(availableNow=True)
         .start()
     )
     if wait:
-        query.awaitTermination()
-    return query
+        answers.awaitTermination()
+    return [metadata, answers]
 
 
 def current_estimates(spark: SparkSession, out_root: str) -> DataFrame:
@@ -134,11 +130,12 @@ def current_estimates(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def current_metadata(spark: SparkSession, out_root: str, now: dt.datetime = E.DEFAULT_NOW) -> DataFrame:
-    """The order metadata as of the last answered batch."""
-    last = batches.latest_batch(spark, f"{out_root}/metadata_state")
-    if last is None:
-        raise ValueError("no batch has been answered yet")
-    return metadata_from_state(spark.read.parquet(batches.batch_path(f"{out_root}/metadata_state", last)), now)
+    """The order metadata: the latest emitted version of every order and version."""
+    updates = spark.read.parquet(f"{out_root}/metadata_updates")
+    latest = updates.groupBy("orderId", "version").agg(
+        F.max_by(F.struct("last", "n"), F.col("batch")).alias("_v")
+    )
+    return metadata_from_state(latest.select("orderId", "version", "_v.last", "_v.n"), now)
 
 
 def current_files(spark: SparkSession, out_root: str) -> DataFrame:
