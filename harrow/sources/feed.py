@@ -7,13 +7,17 @@ header of each file is parsed once, each wanted column's position is looked up
 per file, and every data line is parsed with Spark's CSV reader expression
 (``from_csv``) and indexed by those positions. All of it stays in JVM
 expressions, so a file of any size is parsed in parallel across its lines.
+``read_delimited_feed`` does the same for export files read from storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harrow.session import spread
+from harrow.sources.text_files import read_numbered_lines
+
 # Columns of a person export, in the order of the usual header.
 PERSON_COLUMNS = [
     "Customer ID", "First", "Last", "Preferred", "Store", "Date of Birth", "Purchase Date", "Address1",
@@ -28,13 +32,17 @@ PERSON_COLUMNS = [
 PERSON_FILE_PATTERN = r"(^|/)Patient_([0-9]{8})_[^/]*\.txt$"
 
 MAX_FIELDS = 64
-CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"'}
+FEED_SEPARATOR = "|"
+
 
+def _fields(line: Column, sep: str = FEED_SEPARATOR, width: int = MAX_FIELDS) -> Column:
+    """The fields of one delimited line as an array of strings (empty field is NULL).
 
-def _fields(line: Column, width: int = MAX_FIELDS) -> Column:
-    """The fields of one delimited line as an array of strings (empty field is NULL)."""
+    ``"`` quotes a field holding the separator or a quote, and ``""`` inside
+    quotes is one quote.
+    """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    parsed = F.from_csv(line, schema, {"sep": sep, "quote": '"', "escape": '"'})
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
@@ -46,7 +54,7 @@ def person_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_feed_with_drift(lines: DataFrame, columns: list[str] = PERSON_COLUMNS) -> DataFrame:
+def scan_feed_with_drift(lines: DataFrame, columns: list[str] = PERSON_COLUMNS, sep: str = FEED_SEPARATOR) -> DataFrame:
     """Person rows with their fields bound to ``columns`` by header name.
 
     One row per data line of every person file: ``file_name, line_no,
@@ -55,14 +63,14 @@ def scan_feed_with_drift(lines: DataFrame, columns: list[str] = PERSON_COLUMNS)
     """
     files = person_files(lines)
     header = files.where(F.col("line_no") == 1).select(
-        "file_name", _fields(F.col("line")).alias("_header")
+        "file_name", _fields(F.col("line"), sep).alias("_header")
     )
     positions = header.select(
         "file_name",
         *[F.array_position("_header", F.lit(name)).cast("int").alias(f"_p{i}") for i, name in enumerate(columns)],
     )
-    data = files.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "export_date", _fields(F.col("line")).alias("_f")
+    data = spread(files.where(F.col("line_no") > 1)).select(
+        "file_name", "line_no", "export_date", _fields(F.col("line"), sep).alias("_f")
     )
     bound = data.join(positions, "file_name", "inner")
     return bound.select(
@@ -74,6 +82,16 @@ def scan_feed_with_drift(lines: DataFrame, columns: list[str] = PERSON_COLUMNS)
     )
 
 
+def read_delimited_feed(spark: SparkSession, path: str, columns: list[str] = PERSON_COLUMNS,
+                        sep: str = FEED_SEPARATOR) -> DataFrame:
+    """Person rows straight from export files under ``path`` (a folder or glob), bound by header name.
+
+    A path matching no file is an error, as a feed run without its files
+    must not pass for an empty day.
+    """
+    return scan_feed_with_drift(read_numbered_lines(spark, path), columns, sep)
+
+
 def file_summaries(lines: DataFrame) -> DataFrame:
     """Per person file: export date, data lines and lines repeating an earlier line."""
     files = person_files(lines)

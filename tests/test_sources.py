@@ -78,3 +78,25 @@ def test_database_read_filters_in_the_database_and_splits(spark, data_dir):
     assert df.rdd.getNumPartitions() == 4
     want = master.where(F.col("SycleExportDate") >= F.lit(since)).select(*P.MASTER_EXTRACT_COLUMNS)
     assert Counter(map(tuple, df.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_feed_files_read_like_the_line_table(spark, data_dir, scratch):
+    from harrow.sources.feed import read_delimited_feed, scan_feed_with_drift
+
+    root = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    rows = con.sql(f"SELECT file_name, line_no, line FROM read_parquet('{root}/feed_lines.parquet') "
+                   "ORDER BY file_name, line_no").fetchall()
+    for name, _, line in rows:
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "a", encoding="utf-8") as out:
+            out.write(line + "\n")
+    from_files = read_delimited_feed(spark, f"{scratch}/incoming/export")
+    from_table = scan_feed_with_drift(spark.read.parquet(f"{root}/feed_lines.parquet"))
+    cols = [c for c in from_table.columns if c != "file_name"]
+    got = Counter(map(tuple, from_files.withColumn("file_name", F.regexp_extract("file_name", r"([^/]+)$", 1))
+                      .select("file_name", *cols).collect()))
+    want = Counter(map(tuple, from_table.withColumn("file_name", F.regexp_extract("file_name", r"([^/]+)$", 1))
+                       .select("file_name", *cols).collect()))
+    assert got == want and sum(got.values()) > 0
