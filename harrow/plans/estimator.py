@@ -97,9 +97,16 @@ def parse_estimate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def parsed_requests(requests: DataFrame) -> DataFrame:
+    """Estimate requests parsed and checked, with their scalar fields; already parsed input passes through."""
+    if "key_message" in requests.columns:
+        return requests
+    return request_fields(parse_estimate_requests(requests))
+
+
 def validate_estimate_requests(requests: DataFrame) -> DataFrame:
     """One row per estimate request: ``request_id, valid, message``."""
-    parsed = parse_estimate_requests(requests)
+    parsed = parsed_requests(requests)
     return parsed.select("request_id", F.col("message").isNull().alias("valid"), "message")
 
 
@@ -120,7 +127,7 @@ def request_fields(parsed: DataFrame) -> DataFrame:
 
 def explode_order_segments(requests: DataFrame) -> DataFrame:
     """One row per segment of a valid request whose quantity, truncated, is at least 0."""
-    parsed = request_fields(parse_estimate_requests(requests)).where(F.col("message").isNull())
+    parsed = parsed_requests(requests).where(F.col("message").isNull())
     seg = parsed.select(
         "request_id", "orderId", "version", "logKey", "filePath",
         F.posexplode("segs").alias("seg_index", "seg"),
@@ -144,7 +151,7 @@ def order_metadata_snapshot(requests: DataFrame, now: dt.datetime = DEFAULT_NOW)
     ``received_at``, then ``request_id``) gives the segments and quantity JSON,
     and a key seen more than once ends ``in progress``.
     """
-    parsed = request_fields(parse_estimate_requests(requests)).where(F.col("key_message").isNull())
+    parsed = parsed_requests(requests).where(F.col("key_message").isNull())
     latest = F.struct(F.col("received_at"), F.col("request_id"))
     snap = parsed.groupBy("orderId", "version").agg(
         F.max_by(J.to_text(J.field(F.col("doc"), "segments")), latest).alias("segments"),
@@ -268,7 +275,7 @@ def estimate_rows(segments: DataFrame, counts: DataFrame, now: dt.datetime, dist
 
 def export_paths(requests: DataFrame, bucket: str) -> DataFrame:
     """Export path of every valid request, and which request owns a shared path."""
-    parsed = request_fields(parse_estimate_requests(requests)).where(F.col("message").isNull())
+    parsed = parsed_requests(requests).where(F.col("message").isNull())
     path = F.format_string(
         "%s/AvailableProspects_%s_%s_%s.csv",
         F.coalesce(F.col("filePath"), F.lit("None")),
@@ -323,7 +330,7 @@ def estimate_manifest(paths: DataFrame, rows: DataFrame) -> DataFrame:
 
 def order_outcomes(requests: DataFrame, manifest: DataFrame, seconds: float) -> DataFrame:
     """One outcome per estimate request: Success with its file, or Failed with the reason."""
-    parsed = request_fields(parse_estimate_requests(requests))
+    parsed = parsed_requests(requests)
     ok = F.col("message").isNull()
     taken = f"{round(seconds, 2)} sec"
     return parsed.join(manifest.select("request_id", "file_location"), "request_id", "left").select(
@@ -369,10 +376,13 @@ def run_estimator(
     checks, so requests failing them still merge), explode surviving
     segments, count the pool per store and band once, write one CSV per
     valid request, publish one log message per request and record one
-    outcome per request. Every output lands in a new folder under
+    outcome per request. Request bodies are parsed once and kept cached for
+    the run. Every output lands in a new folder under
     ``out_root``; the returned DataFrames read them back.
     """
     started = time.monotonic()
+    raw = requests
+    requests = parsed_requests(requests).persist()
     meta_path = f"{out_root}/order_metadata"
     order_metadata_snapshot(requests, now).write.mode("errorifexists").parquet(meta_path)
 
@@ -389,9 +399,10 @@ def run_estimator(
     manifest_path = f"{out_root}/manifest"
     manifest.write.mode("errorifexists").parquet(manifest_path)
 
-    estimate_log_messages(requests).write.mode("errorifexists").parquet(f"{out_root}/log_messages")
+    estimate_log_messages(raw).write.mode("errorifexists").parquet(f"{out_root}/log_messages")
     outcomes = order_outcomes(requests, spark.read.parquet(manifest_path), time.monotonic() - started)
     outcomes.write.mode("errorifexists").parquet(f"{out_root}/outcomes")
+    requests.unpersist()
 
     return {
         "estimates": rows,
