@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from harrow.functions.dates import SENTINEL_DATE, date_or_sentinel
 from harrow.functions.text import assemble_phone, blank_if_null, display_name, grade_code, trimmed_or_blank
 from harrow.operators import merge
-from harrow.operators.keys import assign_surrogate_keys
+from harrow.operators.keys import assign_surrogate_keys, number_rows
 from harrow.operators.validate import cast_failures, overlong_values, string_field, validate_against_schema
 from harrow.plans import run_log
 from harrow.session import new_location, read_table
@@ -295,15 +295,20 @@ def upsert_person_master(lines: DataFrame, master: DataFrame, export_date: dt.da
                          load_date: dt.date | None = None) -> DataFrame:
     """The master after one load: updated rows plus distinct new rows with new IDs."""
     frames = load_frames(lines, master, export_date, load_date)
-    return upsert_clean_rows(master, frames["clean"])
+    return upsert_clean_rows(master, frames["clean"])[0]
 
 
-def upsert_clean_rows(master: DataFrame, clean: DataFrame) -> DataFrame:
-    """Apply one load's cleaned rows to the master: update changed persons, insert distinct new ones."""
+def upsert_clean_rows(master: DataFrame, clean: DataFrame, start: int | None = None) -> tuple[DataFrame, int]:
+    """Apply one load's cleaned rows to the master: update changed persons, insert distinct new ones.
+
+    New persons are numbered from ``start`` (default: one above the master's
+    largest identifier). Returns the new master and the next free identifier.
+    """
     master = master.select(*MASTER_COLUMNS)
+    first = next_person_id(master) if start is None else start
     updated = update_master_persons(master, detect_changed_persons(master, clean))
-    inserted = assign_person_ids(dedupe_new_persons(find_new_persons(master, clean)), next_person_id(master))
-    return updated.unionByName(inserted)
+    inserted, n = number_rows(dedupe_new_persons(find_new_persons(master, clean)), "P_ID", start=first)
+    return updated.unionByName(inserted.select(*MASTER_COLUMNS)), first + n
 
 
 # ---------------------------------------------------------------- counts
@@ -456,10 +461,12 @@ def backfill_person_master(spark: SparkSession, lines: DataFrame, master: DataFr
         "SycleExportDate").parquet(clean_path)
     cleaned = spark.read.parquet(clean_path)
     current = master.select(*MASTER_COLUMNS)
+    next_id = next_person_id(current)
     for day in export_dates(lines):
         target = f"{out_root}/backfill/{day.isoformat()}"
         clean = cleaned.where(F.col("SycleExportDate") == F.lit(day)).select(*ROW_KEYS, *CLEAN_COLUMNS)
-        upsert_clean_rows(current, clean).write.mode("errorifexists").parquet(target)
+        upserted, next_id = upsert_clean_rows(current, clean, next_id)
+        upserted.write.mode("errorifexists").parquet(target)
         current = spark.read.parquet(target)
     return current
 
