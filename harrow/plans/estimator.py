@@ -377,8 +377,9 @@ def run_estimator(
     segments, count the pool per store and band once, write one CSV per
     valid request, publish one log message per request and record one
     outcome per request. Request bodies are parsed once and kept cached for
-    the run. Every output lands in a new folder under
-    ``out_root``; the returned DataFrames read them back.
+    the run. ``out_root`` must be a folder no earlier run wrote to; writing
+    into an existing output fails rather than replacing it. The returned
+    DataFrames read the outputs back.
     """
     started = time.monotonic()
     raw = requests
