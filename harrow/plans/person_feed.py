@@ -58,7 +58,7 @@ TYPED_LIMITS = {
     "HIPAAWaiverSigned": 255, "RefSource": 511, "SubRefSource": 511, "FranchiseOwner": 511,
 }
 
-# The typed table, in table order; its schema doubles as the validation contract.
+# The typed table, in table order; its schema doubles as the validation rules.
 TYPED_SCHEMA = T.StructType(
     [string_field(n, TYPED_LIMITS[n]) for n in [
         "CustomerID", "Store", "LastName", "FirstName", "Gender", "DateofBirth", "Street1", "Street2", "City",

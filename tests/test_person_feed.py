@@ -18,6 +18,7 @@ from harrow.plans import person_feed as P
 
 
 def test_phone_name_grade_and_dates(spark):
+    # Made-up phone numbers, names, grades and dates for the test.
     df = spark.createDataFrame(
         [("555", "010-0199", " 7 ", "Doe ", " Sam", "Level 3 loss", "1950-03-15"),
          (None, "1-2", "7", "Doe", None, "Mild", "3/15/1950"),
