@@ -64,7 +64,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        pieces = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to partition counts keep the input as it is.
+        return df
+    if pieces >= target:
         return df
     return df.repartition(target)
