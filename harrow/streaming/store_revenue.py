@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from harrow.plans.retail import LINE_KEY, silver_receipt_lines
+from harrow.plans.retail import LINE_KEY, revenue_contribution, silver_receipt_lines, sum_contributions
 from harrow.streaming import batches
 from harrow.streaming.bronze import landed_stream
 
@@ -58,16 +58,7 @@ def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: s
         batches.batch_path(f"{out_root}/line_keys", batch_id)
     )
 
-    receipts = lines.select(*GROUP, "receipt_id").distinct()
-    if seen is not None:
-        receipts = receipts.join(seen.select(*GROUP, "receipt_id").distinct(), [*GROUP, "receipt_id"], "left_anti")
-    receipt_counts = receipts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("receipt_count"))
-    sums = lines.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("amount").cast("decimal(31,2)").alias("revenue"),
-    )
-    delta = sums.join(receipt_counts, GROUP, "left").fillna(0, subset=["receipt_count"])
+    delta = revenue_contribution(lines, seen)
     batches.write_batch(delta, f"{out_root}/deltas", batch_id)
     lines.unpersist()
     landed_lines.unpersist()
@@ -93,9 +84,4 @@ def current_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     deltas = batches.read_all(spark, f"{out_root}/deltas")
     if deltas is None:
         raise ValueError("no batch has been added yet")
-    return deltas.groupBy(*GROUP).agg(
-        F.sum("line_count").cast("bigint").alias("line_count"),
-        F.sum("receipt_count").cast("bigint").alias("receipt_count"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
-    )
+    return sum_contributions(deltas)
