@@ -54,7 +54,8 @@ def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: s
         seen = seen.where(F.col("sale_date").isin(days))
         lines = lines.join(seen.select(*LINE_KEY, "sale_date"), [*LINE_KEY, "sale_date"], "left_anti")
     lines = lines.persist()
-    lines.select(*LINE_KEY, *GROUP).write.mode("overwrite").partitionBy("sale_date").parquet(
+    lines.select(*LINE_KEY, *GROUP).repartitionByRange("sale_date", "receipt_id").write.mode(
+        "overwrite").partitionBy("sale_date").parquet(
         batches.batch_path(f"{out_root}/line_keys", batch_id)
     )
 
