@@ -63,8 +63,8 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     ``copies`` is an array of (shard, place); ``place`` orders a shard at
     random. Size counts words; a null text has none. Totals and quotas per
     source pass through the session's process, so it must hold a few numbers
-    for each source. One document is added or dropped where that brings a
-    source nearest to its target. Rows with the same id are dealt as separate documents.
+    for each source. Up to two documents are added or dropped where that
+    brings a source nearer to its target. Rows with the same id are dealt as separate documents.
     """
     spark = documents.sparkSession
     sized = written(documents.select(
@@ -108,7 +108,7 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     again = F.col("b.before") + F.col("d.reached") - F.col("d.size") / 2 < F.col("b.rest")
     rows = written(rows.select("d.*", "b.source_size", "b.target", "b.passes", "b.rest", "b.position", "b.in_source",
                                "b.run_ends", again.cast("int").alias("again")), "mix_rows")
-    rows = close_gaps(rows)
+    rows = close_gaps(written(close_gaps(rows), "mix_rows"))
     n_copies = F.col("passes") + F.col("again")
     copies = F.when(n_copies > 0, F.transform(F.sequence(F.lit(0), n_copies - 1), lambda turn: F.struct(
         F.least(F.size(F.filter("run_ends", lambda end: end <= turn * F.col("in_source") + F.col("position"))),
