@@ -8,6 +8,9 @@ it runs in the JVM, in one pass without a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from harrow.session import read_table
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 
 # Phrases that mark a short line as part of the page around a text.
 BOILERPLATE = (
@@ -26,21 +29,19 @@ BOILERPLATE = (
 PREFIX = "_line_cleaning_"
 
 
-def length_without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
-
-
-def line_fails(line: Column, most_symbols: float = 0.1, boilerplate_words: int = 20) -> Column:
+def line_fails(line: Column, with_phrases: bool = True, most_symbols: float = 0.1, boilerplate_length: int = 160) -> Column:
     """Whether a line is navigation, boilerplate or has the punctuation of junk; a blank line passes.
 
+    The search for phrases can be left out where the whole text has none.
     Navigation has three or more bars or arrows between entries. Punctuation
     fails if symbols and exclamation marks exceed ``most_symbols`` of the line.
     """
-    marks = F.length(line) - length_without(line, SYMBOLS + "!")
-    links = F.length(line) - length_without(line, "|»›→")
+    marks = F.regexp_count(line, F.lit("[#*$%&|<>!]"))
+    links = F.regexp_count(line, F.lit("[|»›→]"))
     phrases = "(?i)(" + "|".join(BOILERPLATE) + ")"
-    short = F.size(F.split(line, SPACE + "+")) <= boilerplate_words
-    return (links >= 3) | ((marks > 2) & (marks > most_symbols * F.length(line))) | (short & line.rlike(phrases))
+    short = F.length(line) <= boilerplate_length
+    fails = (links >= 3) | ((marks > 2) & (marks > most_symbols * F.length(line)))
+    return fails | (short & line.rlike(phrases)) if with_phrases else fails
 
 
 def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
@@ -58,16 +59,20 @@ def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: flo
     rows = documents.drop("line_quality").withColumns({
         PREFIX + "words": F.array_remove(F.split(text, SPACE + "+"), ""),
         PREFIX + "lines": F.split(text, "\n"),
+        PREFIX + "lower": F.lower(text),
     })
+    has_phrase = reduce(or_, [name("lower").contains(phrase) for phrase in BOILERPLATE])
+    rows = rows.withColumn(PREFIX + "has_phrase", has_phrase).drop(PREFIX + "lower")
     rows = rows.withColumns({
         PREFIX + "hashes": F.transform(name("words"), lambda word: F.xxhash64(word)),
-        PREFIX + "passing": F.filter(name("lines"), lambda line: ~line_fails(line)),
+        PREFIX + "passing": F.when(
+            name("has_phrase"), F.filter(name("lines"), lambda line: ~line_fails(line))).otherwise(
+            F.filter(name("lines"), lambda line: ~line_fails(line, with_phrases=False))),
         PREFIX + "worded": F.filter(name("lines"), lambda line: line.rlike(WORD)),
     })
-    rows = rows.withColumn(PREFIX + "windows", F.when(
-        F.size(name("hashes")) >= 3,
-        F.transform(F.sequence(F.lit(0), F.size(name("hashes")) - 3), lambda i: F.xxhash64(
-            F.get(name("hashes"), i), F.get(name("hashes"), i + 1), F.get(name("hashes"), i + 2)))))
+    # The last two windows are shorter and so equal no other.
+    rows = rows.withColumn(PREFIX + "windows", F.transform(name("hashes"), lambda word, i: F.xxhash64(
+        word, F.get(name("hashes"), i + 1), F.get(name("hashes"), i + 2))))
     # Only texts that repeat a window are sorted to find where.
     rows = rows.withColumn(PREFIX + "sorted", F.when(
         F.size(F.array_distinct(name("windows"))) < F.size(name("windows")),
@@ -82,17 +87,16 @@ def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: flo
     rows = rows.withColumns({
         PREFIX + "repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
         PREFIX + "n_words": F.size(name("words")).cast("long"),
-        PREFIX + "word_chars": length_without(text, " \t\n\x0b\f\r").cast("long"),
+        PREFIX + "word_chars": F.length(F.array_join(name("words"), "")).cast("long"),
         PREFIX + "clean_text": F.array_join(name("passing"), "\n"),
     })
     base_failed = (name("n_words") < least_words) | (name("repeat_words") > most_repeated * name("n_words"))
-    left = length_without(name("clean_text"), " \t\n\x0b\f\r")
     result = F.struct(
         name("n_words").alias("n_words"), name("word_chars").alias("word_chars"),
-        (F.length(text) - length_without(text, SYMBOLS)).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size(name("worded")) - F.size(F.array_distinct(name("worded")))).cast("long").alias("n_dup_lines"),
         name("repeat_words").alias("n_repeat_words"), base_failed.alias("base_failed"),
-        (~base_failed & (left >= (1 - most_lost) * name("word_chars"))).alias("kept"),
+        (~base_failed & (F.length(name("clean_text")) >= (1 - most_lost) * F.length(text))).alias("kept"),
         name("clean_text").alias("clean_text"))
     kept_columns = [F.col(f"`{c}`") for c in documents.columns if c != "line_quality"]
     return rows.select(*kept_columns, result.alias("line_quality"))
