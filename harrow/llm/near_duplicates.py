@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from harrow.session import read_table
 
 SHINGLE_WORDS = 5
 TABLES = 12
+# Texts of one sketch that a text outside its neighbours' group is compared with in a turn.
+CENTRES = 32
 
 
 def labelled_shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +131,9 @@ def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
 
     Texts that share a sketch are compared with two of them, picked anew for
     every table, so a large group costs two comparisons for each text and
-    table. Then the texts still outside their neighbours' group are compared
-    with the best-linked text of each sketch, until that finds no more links.
+    table. Then the texts still outside the best-linked group of a sketch are
+    compared with up to ``CENTRES`` others of that sketch, again and again with
+    other ones, until a turn finds no more links.
     """
     sketched = written(texts.select("node", "text").mapInArrow(
         _sketched, "node long, sketches array<long>, shingles binary"), "sketches")
@@ -141,18 +145,23 @@ def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
     tried = written(entries.join(centres, ["table", "sketch"]).where("node != centre").select(*pair).distinct(),
                     "candidates")
     links = written(verified(tried, sketched, least), "similar")
-    while True:
+    for turn in count(1):
         groups = connected_components(links)
         ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
             F.count("*").alias("links"))
-        members = (entries.join(groups.join(ends, "node"), "node", "left")
-                   .withColumn("root", F.coalesce("root", "node")).fillna(0, ["links"]))
-        centres = members.groupBy("table", "sketch").agg(
-            F.max(F.struct("links", "node", "root")).alias("best"), F.min("root").alias("one"),
-            F.max("root").alias("two")).where("one != two and best.links > 0").select(
-            "table", "sketch", F.col("best.node").alias("centre"), F.col("best.root").alias("centre_root"))
-        fresh = written(members.join(centres, ["table", "sketch"]).where("root != centre_root").select(*pair).distinct()
-                        .join(tried, ["a", "b"], "left_anti"), "candidates")
+        members = written(entries.join(groups.join(ends, "node"), "node", "left")
+                          .withColumn("root", F.coalesce("root", "node")).fillna(0, ["links"]), "members")
+        mixed = members.groupBy("table", "sketch").agg(
+            F.max(F.struct("links", "root")).alias("best"), F.min("root").alias("one"),
+            F.max("root").alias("two")).where("one != two and best.links > 0").select("table", "sketch", "best")
+        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(CENTRES))
+        centres = members.groupBy("table", "sketch", slot.alias("slot")).agg(
+            F.min(F.struct(F.xxhash64("node", "table", F.lit(turn)).alias("draw"), "node", "root")).alias("centre"))
+        outside = members.join(mixed, ["table", "sketch"]).where("root != best.root").select(
+            "table", "sketch", "node", "root")
+        fresh = outside.join(centres, ["table", "sketch"]).where("root != centre.root").select(
+            "node", F.col("centre.node").alias("centre")).select(*pair).distinct()
+        fresh = written(fresh.join(tried, ["a", "b"], "left_anti"), "candidates")
         more = written(verified(fresh, sketched, least), "similar")
         if more.isEmpty():
             return groups
