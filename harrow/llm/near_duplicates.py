@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from harrow.session import read_table
 SHINGLE_WORDS = 5
 TABLES = 12
 # Texts of one sketch that a text outside its neighbours' group is compared with in a turn.
-CENTRES = 32
+CENTRES = 24
 
 
 def labelled_shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -126,14 +125,14 @@ def verified(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
     return whole.mapInArrow(aligned, "a long, b long")
 
 
-def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
+def text_groups(texts: DataFrame, least: float = 0.8, turns: int = 1) -> DataFrame:
     """``node, root`` for the texts (columns ``node``, ``text``) that are linked to another one, directly or not.
 
     Texts that share a sketch are compared with two of them, picked anew for
     every table, so a large group costs two comparisons for each text and
     table. Then the texts still outside the best-linked group of a sketch are
-    compared with up to ``CENTRES`` others of that sketch, again and again with
-    other ones, until a turn finds no more links.
+    compared with up to ``CENTRES`` others of that sketch, ``turns`` times with
+    other ones unless a turn finds no more links.
     """
     sketched = written(texts.select("node", "text").mapInArrow(
         _sketched, "node long, sketches array<long>, shingles binary"), "sketches")
@@ -145,7 +144,7 @@ def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
     tried = written(entries.join(centres, ["table", "sketch"]).where("node != centre").select(*pair).distinct(),
                     "candidates")
     links = written(verified(tried, sketched, least), "similar")
-    for turn in count(1):
+    for turn in range(turns):
         groups = connected_components(links)
         ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
             F.count("*").alias("links"))
@@ -166,6 +165,7 @@ def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
         if more.isEmpty():
             return groups
         tried, links = tried.union(fresh), links.union(more)
+    return connected_components(links)
 
 
 def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
