@@ -89,7 +89,7 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
         return candidates.sparkSession.createDataFrame([], schema)
     vectors = np.array(sample["vector"].to_pylist())
     size = vectors.shape[1]
-    centres = fit_centres(vectors, min(1024, max(16, total // list_rows)))
+    centres = fit_centres(vectors, min(1024, 1 + total // 100, max(16, total // list_rows)))
     rotation = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, size)))[0]
     probes = max(1, math.ceil(probed_share * len(centres)))
 
