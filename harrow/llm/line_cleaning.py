@@ -104,7 +104,9 @@ def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: flo
 
 def clean_documents(documents: DataFrame, **limits) -> DataFrame:
     """The documents that pass, with their failing lines removed; the columns stay those of ``documents``."""
-    judged = line_quality(documents, **limits).where("line_quality.kept")
+    # The row number keeps the optimizer from copying the rules into the filter, where they would run again.
+    judged = line_quality(documents, **limits).withColumn(PREFIX + "row", F.monotonically_increasing_id()).where(
+        F.col("line_quality.kept") & (F.col(PREFIX + "row") >= 0))
     changed = {"text": F.col("line_quality.clean_text")}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.length("line_quality.clean_text").cast(documents.schema["n_chars"].dataType)

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from harrow.llm.text_arrays import byte_view, gather, span_hashes, text_slices
 from harrow.session import read_table
@@ -173,7 +174,8 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     has no ids. Columns that already have one of the two names are replaced.
     """
     kept = documents.drop("piece_ids", "restored")
-    kind = kept.schema.add("piece_ids", "array<int>").add("restored", "boolean")
+    kind = StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())),
+                       StructField("restored", BooleanType())])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(PieceTable(model))
