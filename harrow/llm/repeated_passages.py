@@ -29,6 +29,8 @@ GRAM = 16
 # Bits of the map of shared anchors. It has this size for any input; where it fills up, more text goes to the shards.
 MAP_BITS = 28
 PART_BYTES = 4 << 20
+# What a slice of the corpus sends to a shard: its different pieces of text, packed.
+PACKED = pa.schema([("shard", pa.int64()), ("n", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,11 +196,17 @@ def window_owners(texts: list[np.ndarray], docs: np.ndarray) -> list[np.ndarray]
 
 def _resolve(shard: pa.Table) -> pa.Table:
     """Runs of windows with one owner, for the pieces that some later document holds."""
-    piece, low, high = (shard[c].to_numpy() for c in ("piece", "low", "high"))
+    facts, texts = [], []
+    for n, size, packed in zip(*(shard[c].to_pylist() for c in ("n", "size", "packed")), strict=True):
+        raw = pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True)
+        facts.append(np.frombuffer(raw, np.int64, 4 * n).reshape(4, n))
+        texts.append(np.frombuffer(raw, np.uint8, offset=32 * n))
+    piece, low, spread, sizes = np.concatenate(facts, axis=1)
+    data, offsets = np.concatenate(texts), np.concatenate([[0], np.cumsum(sizes)])
+    high = low + spread
     order = np.argsort(piece, kind="stable")
     first = np.flatnonzero(np.concatenate([[True], piece[order][1:] != piece[order][:-1]]))
     low, high = np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
-    data, offsets = byte_view(shard["bytes"].combine_chunks())
     at = order[first]
     owners = window_owners([data[offsets[i]:offsets[i + 1]] for i in at], low)
     counts = np.array([len(o) for o in owners], dtype=np.int64)
@@ -215,7 +223,7 @@ def _resolve(shard: pa.Table) -> pa.Table:
                      "last": (end - 1 - starts[which]).astype(np.int32)})
 
 
-def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 16 << 20) -> DataFrame:
+def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 6 << 20) -> DataFrame:
     """``row, spans`` for the rows (columns row, doc_id, text) that repeat windows of smaller ids.
 
     Spans are (first byte, byte after the last) and may overlap.
@@ -241,13 +249,16 @@ def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 16 << 2
             order = np.argsort(piece, kind="stable")
             first = np.flatnonzero(np.concatenate([[True], piece[order][1:] != piece[order][:-1]])) if len(order) else order
             at, sizes = order[first], (ends - starts)[order[first]]
-            places = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             low, high = (f.reduceat(doc[order], first) if len(first) else doc[:0] for f in (np.minimum, np.maximum))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((anchor[at] % np.uint64(n_shards)).astype(np.int64)), pa.array(piece[at]), pa.array(low),
-                 pa.array(high), pa.Array.from_buffers(pa.binary(), len(at), [
-                     None, pa.py_buffer(places), pa.py_buffer(gather(data, starts[at], sizes))])],
-                names=["shard", "piece", "low", "high", "bytes"])
+            shard = (anchor[at] % np.uint64(n_shards)).astype(np.int64)
+            packed = []
+            for number in np.unique(shard):
+                mine = np.flatnonzero(shard == number)
+                facts = np.concatenate([piece[at[mine]], low[mine], high[mine] - low[mine], sizes[mine]])
+                raw = facts.tobytes() + gather(data, starts[at[mine]], sizes[mine]).tobytes()
+                packed.append((int(number), len(mine), len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(PACKED.names, values, strict=True)) for values in packed], schema=PACKED)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -257,7 +268,7 @@ def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 16 << 2
                  pa.array(start.astype(np.int32))], names=["piece", "row", "doc_id", "start"])
 
     owned = written(rows.select("doc_id", "text").mapInArrow(
-        texts, "shard long, piece long, low long, high long, bytes binary").groupBy("shard").applyInArrow(
+        texts, "shard long, n long, size long, packed binary").groupBy("shard").applyInArrow(
         _resolve, "piece long, owner long, first int, last int"), "passage_owners")
     held = rows.mapInArrow(places, "piece long, row long, doc_id long, start int")
     return held.join(owned, "piece").where("owner < doc_id").groupBy("row").agg(F.collect_list(F.struct(
