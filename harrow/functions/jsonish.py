@@ -68,7 +68,7 @@ def whole_number(v: Column) -> Column:
     text = as_text(v)
     return (
         F.when(t.isin(INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-        .when(t.startswith("DECIMAL"), F.try_variant_get(v, "$", "decimal(38,6)").try_cast("bigint"))
+        .when(t.startswith("DECIMAL"), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
         .when(t.isin(FLOAT_TYPES), F.try_variant_get(v, "$", "double").try_cast("bigint"))
         .when((t == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
     )
@@ -77,3 +77,15 @@ def whole_number(v: Column) -> Column:
 def to_text(v: Column) -> Column:
     """JSON text of a variant; JSON null gives the text 'null'."""
     return F.to_json(v)
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object.
+
+    Text after an object, or a second one, would pass a plain parse. It fails
+    here, as the text must also parse as the item of a list and of an object.
+    """
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    return F.coalesce(
+        trimmed.startswith("{") & parse(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        & parse(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull(), F.lit(False))

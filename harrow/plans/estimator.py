@@ -25,7 +25,7 @@ from harrow.session import new_location, read_table
 
 ESTIMATE_FUNCTION = "prospect_estimate"
 DEFAULT_NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
-DEFAULT_BUCKET = "spectacle-order"
+DEFAULT_BUCKET = "order-estimates"
 
 # Required keys of an estimate request, in the order they are checked, with the
 # message the estimator answers when the key is absent (spelling as published).
@@ -56,7 +56,7 @@ def parse_estimate_requests(requests: DataFrame) -> DataFrame:
     (array<variant>).
     """
     reqs = requests.where(F.col("function_name") == ESTIMATE_FUNCTION)
-    keys = J.object_keys(F.col("body"))
+    keys = F.when(J.is_one_object(F.col("body")), J.object_keys(F.col("body")))
     reqs = reqs.select("*", J.parse(F.col("body")).alias("doc"), keys.alias("_keys"))
 
     key_message: Column = F.when(F.col("_keys").isNull(), F.lit("request body is not a JSON object"))
@@ -304,7 +304,8 @@ def write_estimate_files(paths: DataFrame, rows: DataFrame, target: str, mode: s
     header = owner.select("path", F.lit(0).alias("_part"), F.lit("").alias("store"), F.lit("").alias("age_Group"),
                           F.lit(",".join(EXPORT_COLUMNS)).alias("value"))
     csv_line = F.to_csv(
-        F.struct(*EXPORT_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "quote": '"', "escape": '"'}
+        F.struct(*EXPORT_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "quote": '"', "escape": '"',
+                                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     )
     body = rows.join(owner, "request_id", "inner").select(
         "path", F.lit(1).alias("_part"), "store", "age_Group", csv_line.alias("value")

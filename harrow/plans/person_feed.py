@@ -436,7 +436,7 @@ def load_person_feed(
         "typed": spark.read.parquet(f"{run_dir}/typed"),
         "quarantine": spark.read.parquet(f"{run_dir}/quarantine"),
         "run_log": run_log.run_log_state(spark.read.parquet(f"{out_root}/run_events")),
-        "counts": spark.read.parquet(f"{out_root}/run_events").where(F.col("kind") == "counts"),
+        "counts": spark.read.parquet(f"{out_root}/run_events_counts"),
         "master_path": f"{run_dir}/master",
     }
 

@@ -51,25 +51,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work (parsing, decoding) every core when the input is in few pieces.
-
-    A large unsplittable file arrives as one partition; below the session's
-    default parallelism the rows are dealt round-robin across that many
-    partitions. Inputs that already have enough partitions, as any large
-    input does, are returned unchanged and pay no shuffle, and so are
-    streams, whose micro-batches are sized by the source.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        pieces = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to partition counts keep the input as it is.
-        return df
-    if pieces >= target:
-        return df
-    return df.repartition(target)

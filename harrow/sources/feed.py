@@ -4,18 +4,19 @@ Each export file arrives as rows ``(file_name, line_no, line)``; line 1 is the
 file's header. Files may order their columns differently, lack a column or add
 one, so fields are bound to columns by header name, never by position: the
 header of each file is parsed once, each wanted column's position is looked up
-per file, and every data line is parsed with Spark's CSV reader expression
-(``from_csv``) and indexed by those positions. All of it stays in JVM
+per file, and every data line is split into its fields, however many, and
+indexed by those positions. All of it stays in JVM
 expressions, so a file of any size is parsed in parallel across its lines.
 ``read_delimited_feed`` does the same for export files read from storage.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.session import spread
 from harrow.sources.text_files import read_numbered_lines
 
 # Columns of a person export, in the order of the usual header.
@@ -31,19 +32,21 @@ PERSON_COLUMNS = [
 # Person export files: Patient_<yyyymmdd>_<n>.txt, in any folder.
 PERSON_FILE_PATTERN = r"(^|/)Patient_([0-9]{8})_[^/]*\.txt$"
 
-MAX_FIELDS = 64
 FEED_SEPARATOR = "|"
 
 
-def _fields(line: Column, sep: str = FEED_SEPARATOR, width: int = MAX_FIELDS) -> Column:
+def _fields(line: Column, sep: str = FEED_SEPARATOR) -> Column:
     """The fields of one delimited line as an array of strings (empty field is NULL).
 
     ``"`` quotes a field holding the separator or a quote, and ``""`` inside
     quotes is one quote.
     """
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, {"sep": sep, "quote": '"', "escape": '"'})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    mark = re.escape(sep)
+    # With a separator in front, every field is a separator and a quoted or plain value.
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f'{mark}("(?:[^"]+|"")*+"|[^{mark}]*)'), 1)
+    return F.transform(raw, lambda x: F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).when(x != "", x))
 
 
 def person_files(lines: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def scan_feed_with_drift(lines: DataFrame, columns: list[str] = PERSON_COLUMNS,
         "file_name",
         *[F.array_position("_header", F.lit(name)).cast("int").alias(f"_p{i}") for i, name in enumerate(columns)],
     )
-    data = spread(files.where(F.col("line_no") > 1)).select(
+    data = files.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "export_date", _fields(F.col("line"), sep).alias("_f")
     )
     bound = data.join(positions, "file_name", "inner")

@@ -42,17 +42,17 @@ GROUP = ["store_code", "sale_date"]
 def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: str) -> None:
     """Add one micro-batch of landed lines: new line keys, new receipts and the batch's contribution.
 
-    Seen keys are stored partitioned by sale date. A batch reads only the
-    partitions of the sale dates it holds (a list of days, bounded by the
-    calendar), so each lookup costs the touched days, not the whole history.
+    Seen keys are stored partitioned by sale date. New lines are those whose
+    key no day has; receipts are counted against the touched days only.
     """
     landed_lines = silver_receipt_lines(landed).select(*LINE_KEY, *GROUP, "quantity", "amount").persist()
     days = [r[0] for r in landed_lines.select("sale_date").distinct().collect()]
     seen = batches.read_before(spark, f"{out_root}/line_keys", batch_id)
     lines = landed_lines
     if seen is not None:
+        # A later copy of a line can name another sale day, so keys are looked up in all of them.
+        lines = lines.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
         seen = seen.where(F.col("sale_date").isin(days))
-        lines = lines.join(seen.select(*LINE_KEY, "sale_date"), [*LINE_KEY, "sale_date"], "left_anti")
     lines = lines.persist()
     lines.select(*LINE_KEY, *GROUP).repartitionByRange("sale_date", "receipt_id").write.mode(
         "overwrite").partitionBy("sale_date").parquet(

@@ -17,7 +17,7 @@ FILES = "file_url string, row_no int, StoreNumber string, SumOfTotalQty bigint,
 
 def test_sample_order_document(spark, scratch):
     # Made-up ingest requests for the test: the three-line sample order, a bad body, a missing file, string ids.
-    url = "gs://bucket/June_2025/SpectacleOrder.csv"
+    url = "gs://bucket/June_2025/sample_order.csv"
     reqs = spark.createDataFrame([
         (1, "order_ingest", dt.datetime(2026, 1, 1), "10.0.0.1",
          json.dumps({"fileURL": url, "orderId": 7, "version": 2, "monthYear": "June 2025"})),
