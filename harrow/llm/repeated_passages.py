@@ -71,7 +71,7 @@ def shared_anchor_map(rows: DataFrame, n_buckets: int) -> np.ndarray:
             row = np.searchsorted(offsets, starts, side="right")
             order = np.lexsort((row, anchor))
             anchor, row = anchor[order], row[order]
-            again = np.concatenate([[False], (anchor[1:] == anchor[:-1]) & (row[1:] == row[:-1])])
+            again = np.concatenate([[False], (anchor[1:] == anchor[:-1]) & (row[1:] == row[:-1])])[:len(row)]
             anchor = anchor[~again]  # in order, once for each document
             bounds = np.searchsorted(anchor >> np.uint64(64 - shift), np.arange(n_buckets + 1, dtype=np.uint64))
             short = ((anchor << np.uint64(shift)) >> np.uint64(32)).astype(np.uint32)
