@@ -28,7 +28,7 @@ WINDOW = 50
 GRAM = 16
 # Bits of the map of shared anchors. It has this size for any input; where it fills up, more text goes to the shards.
 MAP_BITS = 28
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 # What a slice of the corpus sends to a shard: its different pieces of text, packed.
 PACKED = pa.schema([("shard", pa.int64()), ("n", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
 
