@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harrow.functions.dates import SENTINEL_DATE, date_or_sentinel
-from harrow.functions.text import assemble_phone, blank_if_null, display_name, grade_code, trimmed_or_blank
+from harrow.functions.text import assemble_phone, blank_if_null, display_name, grade_code, loose_key, trimmed_or_blank
 from harrow.operators import merge
 from harrow.operators.keys import assign_surrogate_keys, number_rows
 from harrow.operators.validate import cast_failures, overlong_values, string_field, validate_against_schema
@@ -446,29 +446,137 @@ def _stop_if(fail_after: str | None, step: str) -> None:
         raise LoadFailed(f"load stopped after step {step}")
 
 
+def loads_per_person(clean: DataFrame) -> DataFrame:
+    """Per loose business key, its ``loads``: (day, values) in order of day, then of the tracked values.
+
+    Rows of a day whose tracked values are loosely equal count once, by the
+    greatest, which is the one an update would take.
+    """
+    loose = [(loose_key(F.col(c)) if c != "DateofBirth" else F.col(c)).alias(f"_v_{c}") for c in TRACKED]
+    values = F.struct(*TRACKED)
+    once = clean.select("SycleExportDate", *_person_key(), values.alias("values"), *loose).groupBy(
+        *KEY_NAMES, "SycleExportDate", *[f"_v_{c}" for c in TRACKED]).agg(F.max("values").alias("values"))
+    return once.groupBy(*KEY_NAMES).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("SycleExportDate").alias("day"), "values"))).alias("loads"))
+
+
+KEY_NAMES = [f"_k_{c}" for c in BUSINESS_KEY]
+
+
+def _person_key() -> list[Column]:
+    return [loose_key(F.col(c)).alias(name) for c, name in zip(BUSINESS_KEY, KEY_NAMES, strict=True)]
+
+
+def tracked_differences(old: Column, new: Column) -> list[Column]:
+    """For each tracked column, whether two structs of tracked values differ as in a load's change check."""
+    return [F.coalesce(old[c] != new[c] if c == "DateofBirth" else loose_key(old[c]) != loose_key(new[c]), F.lit(False))
+            for c in TRACKED]
+
+
+def replayed_versions(first_day: Column, loads: Column) -> Column:
+    """The tracked values of a row after each load that changed it, from its own values on.
+
+    ``loads`` come from ``loads_per_person``; those up to ``first_day`` (NULL:
+    none) are skipped. A load's row wins if it is the greatest of those that
+    differ from the values before that load.
+    """
+    version = "array<struct<day:date,values:struct<" + ",".join(
+        f"{c}:{'date' if c == 'DateofBirth' else 'string'}" for c in TRACKED) + ">>>"
+    start = F.array(F.struct(first_day.alias("day"), F.struct(*TRACKED).alias("values"))).cast(version)
+
+    def step(versions: Column, load: Column) -> Column:
+        same_day = F.coalesce(F.element_at(versions, -1)["day"] == load["day"], F.lit(False))
+        kept = F.when(same_day, F.slice(versions, 1, F.size(versions) - 1)).otherwise(versions)
+        differs = F.array_contains(F.array(*tracked_differences(F.element_at(kept, -1)["values"], load["values"])), True)
+        return F.when(differs, F.concat(kept, F.array(load))).otherwise(versions)
+
+    later = F.filter(loads, lambda load: first_day.isNull() | (load["day"] > first_day))
+    return F.when(loads.isNull(), start).otherwise(F.aggregate(later.cast(version), start, step))
+
+
+def replay_loads(master: DataFrame, clean: DataFrame) -> DataFrame:
+    """Master rows and persons inserted by any load, with ``first_day`` (NULL for the former) and ``versions``.
+
+    A person's rows depend on loads of the same key alone, so all days are
+    folded side by side: the master is read once, whatever the number of days.
+    ``P_ID`` is NULL for inserted rows. What is kept of a key is its distinct
+    values per day.
+    """
+    loads = loads_per_person(clean)
+    known = master.select(*MASTER_COLUMNS, *_person_key())
+    old = known.join(loads, KEY_NAMES, "left").withColumn("first_day", F.lit(None).cast("date"))
+    unknown = loads.withColumn("first_day", F.col("loads")[0]["day"]).join(known.select(*KEY_NAMES), KEY_NAMES, "left_anti")
+    rows = clean.select(*CLEAN_COLUMNS, *_person_key()).join(unknown.select(*KEY_NAMES, "first_day"), KEY_NAMES).where(
+        F.col("SycleExportDate") == F.col("first_day"))
+    inserted = dedupe_new_persons(rows).select("*", *_person_key()).join(unknown, KEY_NAMES)
+    every = old.unionByName(inserted.withColumn("P_ID", F.lit(None).cast("bigint")))
+    return every.select(*MASTER_COLUMNS, "first_day", replayed_versions(F.col("first_day"), F.col("loads")).alias("versions"))
+
+
+def _all_clean_rows(lines: DataFrame, out_root: str) -> DataFrame:
+    """The cleaned rows of every export date, written once and read back."""
+    path = f"{out_root}/clean"
+    clean_person_rows(typed_person_rows(validate_person_feed(stage_person_feed(lines)))).write.mode(
+        "errorifexists").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def backfill_person_master(spark: SparkSession, lines: DataFrame, master: DataFrame, out_root: str) -> DataFrame:
-    """Replay every export date, ascending, each load reading the previous result.
+    """The master after the loads of all export dates in ascending order, each on the result of the one before.
 
-    Every person file is staged, validated and cleaned once, in one job, and
-    written partitioned by export date; each daily step then reads only its
-    own date's partition. Each step's master is written to its own folder and
-    read back, so the next step starts from a short plan and a lost executor
-    recomputes only the current step.
+    New persons are numbered by the day of their insertion.
+    """
+    path = f"{out_root}/replayed"
+    replayed = replay_loads(master, _all_clean_rows(lines, out_root))
+    replayed.withColumn("last", F.element_at("versions", -1)["values"]).select(
+        *[F.col(f"last.{c}").alias(c) if c in TRACKED else F.col(c) for c in MASTER_COLUMNS], "first_day",
+    ).write.mode("errorifexists").parquet(path)
+    final = spark.read.parquet(path)
+    inserted = assign_surrogate_keys(final.where("first_day is not null").drop("P_ID"), "P_ID", start=next_person_id(master),
+                                     order_by=["first_day", *BUSINESS_KEY])
+    return final.where("first_day is null").select(*MASTER_COLUMNS).unionByName(inserted.select(*MASTER_COLUMNS))
+
+
+def master_change_history(lines: DataFrame, master: DataFrame, out_root: str) -> DataFrame:
+    """Per export date and tracked column, the master rows whose value that date's load changed, zeros included.
+
+    Rows are those present before the load. Case and trailing spaces do not
+    count, nor does a NULL before or after.
     """
-    clean_path = f"{out_root}/backfill/clean"
-    staged = validate_person_feed(stage_person_feed(lines))
-    clean_person_rows(typed_person_rows(staged)).write.mode("errorifexists").partitionBy(
-        "SycleExportDate").parquet(clean_path)
-    cleaned = spark.read.parquet(clean_path)
-    current = master.select(*MASTER_COLUMNS)
-    next_id = next_person_id(current)
-    for day in export_dates(lines):
-        target = f"{out_root}/backfill/{day.isoformat()}"
-        clean = cleaned.where(F.col("SycleExportDate") == F.lit(day)).select(*ROW_KEYS, *CLEAN_COLUMNS)
-        upserted, next_id = upsert_clean_rows(current, clean, next_id)
-        upserted.write.mode("errorifexists").parquet(target)
-        current = spark.read.parquet(target)
-    return current
+    versions = F.col("versions")
+    pairs = F.zip_with(F.slice(versions, 1, F.size(versions) - 1), F.slice(versions, 2, F.size(versions)),
+                       lambda old, new: F.struct(new["day"].alias("day"), old["values"].alias("old"),
+                                                 new["values"].alias("new")))
+    steps = replay_loads(master, _all_clean_rows(lines, out_root)).where(F.size("versions") > 1).select(
+        F.explode(pairs).alias("step"))
+    differs = tracked_differences(F.col("step.old"), F.col("step.new"))
+    counts = steps.groupBy(F.col("step.day").alias("export_date")).agg(
+        *[F.count_if(d).alias(c) for c, d in zip(TRACKED, differs, strict=True)])
+    dates = person_files(lines).select("export_date").distinct()
+    columns = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit(0)).alias("n"))
+                                  for c in TRACKED]))
+    return dates.join(counts, "export_date", "left").select("export_date", columns.alias("of")).select(
+        "export_date", "of.column_name", F.col("of.n").cast("bigint").alias("changed_persons"))
+
+
+def link_renamed_persons(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """Every name of the customers that have several, with whether the master has it and when it was exported.
+
+    Names compare trimmed and in lower case, a missing one as ''. ``is_latest``
+    marks the names on the customer's last export.
+    """
+    clean = clean_person_rows(typed_person_rows(validate_person_feed(stage_person_feed(lines))))
+    names = [F.lower(F.trim(F.coalesce(F.col(c), F.lit("")))).alias(n) for c, n in
+             zip(BUSINESS_KEY, ["customer_id", "last_name", "first_name"], strict=True)]
+    held = master.select(*names, F.lit(True).alias("held"), F.lit(None).cast("date").alias("day"))
+    exported = clean.select(*names, F.lit(False).alias("held"), F.col("SycleExportDate").alias("day"))
+    found = held.unionByName(exported).where("customer_id != ''").groupBy("customer_id", "last_name", "first_name").agg(
+        F.max("held").alias("in_master"), F.min("day").alias("first_export"), F.max("day").alias("last_export"))
+    # Totals per customer by an aggregate, so an id with very many names is not sorted in one task.
+    customers = found.groupBy("customer_id").agg(F.count("*").alias("names"), F.max("last_export").alias("latest"))
+    return found.join(customers.where("names > 1"), "customer_id").select(
+        "customer_id", "last_name", "first_name", "in_master", "first_export", "last_export",
+        F.coalesce(F.col("last_export") == F.col("latest"), F.lit(False)).alias("is_latest"))
 
 
 def rerun_person_load(spark: SparkSession, lines: DataFrame, master: DataFrame, export_date: dt.date,
@@ -602,6 +710,16 @@ def backfill_person_master_job(spark: SparkSession, root: str) -> DataFrame:
     return backfill_person_master(spark, _lines(spark, root), _master(spark, root), new_location(spark, "backfill"))
 
 
+def master_change_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many master persons each daily load changed, per tracked column."""
+    return master_change_history(_lines(spark, root), _master(spark, root), new_location(spark, "change_history"))
+
+
+def link_renamed_persons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who appear under several names in the master and the exports."""
+    return link_renamed_persons(_lines(spark, root), _master(spark, root))
+
+
 def rerun_person_load_job(spark: SparkSession, root: str) -> DataFrame:
     """A load that fails after the typed table, then succeeds on restart; returns the master."""
     lines = _lines(spark, root)

@@ -57,7 +57,7 @@ def test_sample_order_document(spark, scratch):
     assert error["error_message"] == O.ERROR_MESSAGE
 
 
-def test_appending_twice_keeps_earlier_batches(spark, scratch, data_dir):
+def test_a_repeated_run_adds_nothing_to_the_history(spark, scratch, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     reqs = spark.read.parquet(f"{root}/api_requests.parquet")
     files = spark.read.parquet(f"{root}/order_files.parquet")
@@ -67,7 +67,30 @@ def test_appending_twice_keeps_earlier_batches(spark, scratch, data_dir):
     one = sorted(batch_keys)[0]
     assert O.filter_batch(first["history"], one).count() == first["batch"].where(F.col("LogKey") == one).count()
     second = O.ingest_orders(spark, reqs, files, f"{scratch}/ingest")
-    assert second["history"].count() == 2 * n
+    assert second["history"].count() == n == first["batch"].count()
+
+
+def test_resent_batch_gives_its_first_estimate(spark, scratch):
+    # Made-up requests for the test: two orders of one file, and one without a file.
+    url = "gs://bucket/a/b.csv"
+    reqs = spark.createDataFrame([
+        (i, "order_ingest", dt.datetime(2026, 1, i), None, json.dumps({"fileURL": u, "orderId": i, "version": 1}))
+        for i, u in ((1, url), (2, url), (3, "gs://bucket/c.csv"))
+    ], REQUESTS)
+    files = spark.createDataFrame([(url, 1, "S1", 5, "X"), (url, 2, "S1", 1, "Y"), (url, 3, "S2", 1, None)], FILES)
+    pool = spark.createDataFrame([(1, "S1", 65), (2, "S1", 66), (3, "S1", 75), (4, "S3", 65)],
+                                 "prospect_id bigint, location string, Age_B int")
+    O.write_history(O.append_order_history(reqs, files), f"{scratch}/history")
+    history = O.read_history(spark, f"{scratch}/history")
+    found = {i: O.resend_order_batch(spark, history, reqs, pool, i, f"{scratch}/out-{i}").collect() for i in (1, 3)}
+    assert Counter((r.store, r.age_Group, r.cnt) for r in found[1]) == {("S1", "60-69", 2): 2, ("S1", "70+", 1): 2}
+    assert len({r.JobId for r in found[1]}) == 1 and found[3] == []
+    assert history.count() == 6
+
+    accepted = O.parse_ingest_requests(reqs).where("reason is null")
+    documents = O.build_order_documents(O.segment_quantities(history), accepted)
+    short = O.order_shortfalls(reqs, documents, pool).where("request_id = 1").collect()
+    assert {(r.store, r.ordered, r.available, r.shortfall) for r in short} == {("S1", 6, 3, 3), ("S2", 1, 0, 1)}
 
 
 def test_run_log_of_failed_and_restarted_load(spark, scratch, data_dir):

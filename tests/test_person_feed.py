@@ -217,3 +217,40 @@ def test_upsert_twice_changes_nothing_when_keys_are_unique(spark, scratch):
     upsert(once).write.parquet(f"{scratch}/twice")
     twice = spark.read.parquet(f"{scratch}/twice")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_replay_of_all_loads_equals_one_load_after_the_other(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(f"{root}/feed_lines.parquet")
+    start = spark.read.parquet(f"{root}/person_master.parquet").select(*P.MASTER_COLUMNS)
+    replayed = P.backfill_person_master(spark, lines, start, f"{scratch}/replay")
+    history = {(r.export_date, r.column_name): r.changed_persons
+               for r in P.master_change_history(lines, start, f"{scratch}/history").collect()}
+    master, counted = start, {}
+    for day in P.export_dates(lines):
+        P.upsert_person_master(lines, master, day).write.parquet(f"{scratch}/{day}")
+        after = spark.read.parquet(f"{scratch}/{day}")
+        old = {r.P_ID: r for r in master.collect()}
+        pairs = [(old[r.P_ID], r) for r in after.collect() if r.P_ID in old]
+        for column in P.TRACKED:
+            loose = [[v.rstrip(" ").lower() if isinstance(v, str) else v for v in (a[column], b[column])] for a, b in pairs]
+            counted[day, column] = sum(a != b and None not in (a, b) for a, b in loose)
+        master = after
+    columns = P.MASTER_COLUMNS[1:]
+    assert Counter(map(tuple, replayed.select(columns).collect())) == Counter(map(tuple, master.select(columns).collect()))
+    assert history == counted
+    assert replayed.select("P_ID").distinct().count() == replayed.count()
+
+
+def test_persons_under_several_names(spark):
+    # Made-up persons for the test: one renamed since the master, one only written differently.
+    lines = spark.createDataFrame([
+        ("incoming/export/Patient_20260105_1.txt", 1, "Customer ID|First|Last"),
+        ("incoming/export/Patient_20260105_1.txt", 2, "7|Sam|Roe"),
+        ("incoming/export/Patient_20260105_1.txt", 3, "8|ANN |Neu"),
+    ], "file_name string, line_no int, line string")
+    master = spark.createDataFrame([("7", "Doe", "Sam"), ("8", "neu", "Ann")], "CustomerID string, LastName string, FirstName string")
+    found = {r.last_name: r for r in P.link_renamed_persons(lines, master).collect()}
+    assert set(found) == {"doe", "roe"}
+    assert found["doe"].in_master and found["doe"].last_export is None and not found["doe"].is_latest
+    assert not found["roe"].in_master and found["roe"].is_latest
