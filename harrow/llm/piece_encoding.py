@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ from harrow.llm.text_arrays import byte_view, gather, span_hashes, text_slices
 from harrow.session import read_table
 
 MARK = "▁"
-# Encoded words that a task remembers between slices; beyond that it starts afresh.
+# Encoded words that a Python worker remembers between slices and tasks; beyond that it starts afresh.
 REMEMBERED_WORDS = 800_000
 
 
@@ -120,6 +121,7 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
+        self.table.side_by_side.clear()
         self.known: dict[int, int] = {}
         self.ids, self.lengths = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
 
@@ -161,6 +163,12 @@ class TextEncoder:
         return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> TextEncoder:
+    """The worker's encoder for a model, with the words that earlier tasks met."""
+    return TextEncoder(PieceTable(model))
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file at ``path``, by default the public one in the folder that TOKENIZER_DIR names."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
@@ -178,7 +186,7 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
                        StructField("restored", BooleanType())])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(PieceTable(model))
+        encoder = encoder_of(model)
         for piece in text_slices(batches):
             texts = piece.column("text")
             ids, edges = encoder.encode(texts)
