@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from harrow.llm.components import connected_components
 from harrow.llm.storage import written
-from harrow.llm.text_arrays import byte_view, mix, row_bounds, span_hashes, text_slices, word_spans
+from harrow.llm.text_arrays import byte_view, distinct, mix, row_bounds, span_hashes, text_slices, word_spans
 from harrow.session import read_table
 
 SHINGLE_WORDS = 5
 TABLES = 12
-# Texts of one sketch that a text outside its neighbours' group is compared with in a turn.
-CENTRES = 24
+# Shingles are counted by ranges of their 32-bit hashes, to tell rare ones from common ones.
+LOAD_RANGES = 1 << 20
+LOAD_WIDTH = (1 << 32) // LOAD_RANGES
 
 
 def labelled_shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -125,14 +126,93 @@ def verified(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
     return whole.mapInArrow(aligned, "a long, b long")
 
 
-def text_groups(texts: DataFrame, least: float = 0.8, turns: int = 1) -> DataFrame:
+def shingle_loads(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the texts fall into each of ``LOAD_RANGES`` ranges of hash values."""
+    blocks = 64
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(LOAD_RANGES, dtype=np.int64)
+        for batch in batches:
+            for one in batch.column("shingles"):
+                np.add.at(loads, np.frombuffer(one.as_buffer(), np.uint32) // LOAD_WIDTH, 1)
+        if loads.any():
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(range(blocks), pa.int32()),
+                "loads": pa.array([part.tobytes() for part in np.split(loads, blocks)], pa.binary())})
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, loads in zip(batch.column("block").to_pylist(), batch.column("loads"), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(loads.as_buffer(), np.int64)
+        if sums:
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(list(sums), pa.int32()),
+                "loads": pa.array([loads.tobytes() for loads in sums.values()], pa.binary())})
+
+    kind = "block int, loads binary"
+    found = texts.select("shingles").mapInArrow(counted, kind).repartition("block").mapInArrow(summed, kind).collect()
+    loads = np.zeros((blocks, LOAD_RANGES // blocks), dtype=np.int64)
+    for row in found:
+        loads[row["block"]] = np.frombuffer(row["loads"], np.int64)
+    return loads.reshape(-1)
+
+
+def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """``node, root, weight, shingle, place, size`` for the rarest shingles of each text.
+
+    Two texts with a similarity of ``least`` have one of these in common, since
+    a text has too few others. That holds for any order that all texts share;
+    with the rarest first, pages of one template meet only if their own words
+    agree too.
+    """
+    loads = shingle_loads(texts)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts, sizes = [], [], []
+            for one in batch.column("shingles"):
+                values = distinct(np.frombuffer(one.as_buffer(), np.uint32))
+                first = len(values) - int(np.ceil(least * len(values) - 1e-6)) + 1
+                found.append(values[np.argsort(loads[values // LOAD_WIDTH], kind="stable")[:first]])
+                counts.append(len(found[-1]))
+                sizes.append(len(values))
+            rows = np.repeat(np.arange(batch.num_rows), counts)
+            places = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_pydict({
+                **{name: batch.column(name).take(pa.array(rows)) for name in ("node", "root", "weight")},
+                "shingle": pa.array(np.concatenate(found).astype(np.int64)), "place": pa.array(places.astype(np.int32)),
+                "size": pa.array(np.array(sizes, dtype=np.int32)[rows])})
+
+    return texts.select("node", "root", "weight", "shingles").mapInArrow(
+        listed, "node long, root long, weight long, shingle long, place int, size int")
+
+
+def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a, b`` of texts with different ``root`` that may reach a similarity of ``least``."""
+    rare = written(rarest_shingles(texts, least), "rare_shingles")
+    # Texts of the largest group of a shingle need no comparison with each other, so only the others look for partners.
+    shared = rare.groupBy("shingle").agg(
+        F.max(F.struct("weight", "root")).alias("best"), F.min("root").alias("one"), F.max("root").alias("two")).where(
+        "one != two").select("shingle", F.col("best.root").alias("best"))
+    rare = written(rare.join(shared, "shingle").drop("weight"), "rare_shingles")
+    others = rare.where("root != best").select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "place", "size")))
+    # From the first common shingle on, the shorter rest bounds what the texts can have in common.
+    enough = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= (
+        F.lit(least / (1 + least)) * (F.col("size") + F.col("other_size")) - 1e-6)
+    return rare.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough).select(
+        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
+def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
     """``node, root`` for the texts (columns ``node``, ``text``) that are linked to another one, directly or not.
 
     Texts that share a sketch are compared with two of them, picked anew for
     every table, so a large group costs two comparisons for each text and
-    table. Then the texts still outside the best-linked group of a sketch are
-    compared with up to ``CENTRES`` others of that sketch, ``turns`` times with
-    other ones unless a turn finds no more links.
+    table. That links most of a group. Where a sketch still holds texts of
+    several groups, these are compared with all texts of other groups that
+    have a rare shingle in common with them, so no near copy is left out.
     """
     sketched = written(texts.select("node", "text").mapInArrow(
         _sketched, "node long, sketches array<long>, shingles binary"), "sketches")
@@ -144,28 +224,16 @@ def text_groups(texts: DataFrame, least: float = 0.8, turns: int = 1) -> DataFra
     tried = written(entries.join(centres, ["table", "sketch"]).where("node != centre").select(*pair).distinct(),
                     "candidates")
     links = written(verified(tried, sketched, least), "similar")
-    for turn in range(turns):
-        groups = connected_components(links)
-        ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
-            F.count("*").alias("links"))
-        members = written(entries.join(groups.join(ends, "node"), "node", "left")
-                          .withColumn("root", F.coalesce("root", "node")).fillna(0, ["links"]), "members")
-        mixed = members.groupBy("table", "sketch").agg(
-            F.max(F.struct("links", "root")).alias("best"), F.min("root").alias("one"),
-            F.max("root").alias("two")).where("one != two and best.links > 0").select("table", "sketch", "best")
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(CENTRES))
-        centres = members.groupBy("table", "sketch", slot.alias("slot")).agg(
-            F.min(F.struct(F.xxhash64("node", "table", F.lit(turn)).alias("draw"), "node", "root")).alias("centre"))
-        outside = members.join(mixed, ["table", "sketch"]).where("root != best.root").select(
-            "table", "sketch", "node", "root")
-        fresh = outside.join(centres, ["table", "sketch"]).where("root != centre.root").select(
-            "node", F.col("centre.node").alias("centre")).select(*pair).distinct()
-        fresh = written(fresh.join(tried, ["a", "b"], "left_anti"), "candidates")
-        more = written(verified(fresh, sketched, least), "similar")
-        if more.isEmpty():
-            return groups
-        tried, links = tried.union(fresh), links.union(more)
-    return connected_components(links)
+    groups = connected_components(links)
+    entries = entries.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = entries.groupBy("table", "sketch").agg(F.min("root").alias("one"), F.max("root").alias("two")).where(
+        "one != two").select("table", "sketch")
+    weights = groups.groupBy("root").agg(F.count("*").alias("weight"))
+    rest = entries.join(mixed, ["table", "sketch"]).select("node", "root").distinct().join(weights, "root", "left").fillna(
+        1, ["weight"]).join(sketched.select("node", "shingles"), "node")
+    fresh = written(pairs_between_groups(written(rest, "mixed_texts"), least).join(tried, ["a", "b"], "left_anti"),
+                    "candidates")
+    return connected_components(links.union(written(verified(fresh, sketched, least), "similar")))
 
 
 def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:

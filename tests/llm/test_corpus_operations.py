@@ -85,6 +85,16 @@ def test_near_duplicates(documents, no_documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 9, 10, 11, 12, 15]
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Made-up pages: a long common part, then own words; each page has one copy with another last word.
+    template, rows = prose(52), []
+    for i in range(600):
+        own = " ".join(f"own{i}x{j}" for j in range(7))
+        rows += [(2 * i, f"{template} {own} first"), (2 * i + 1, f"{template} {own} second")]
+    found = by_id(near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, row in found.items() if row["class_id"] != i - i % 2] == []
+
+
 def test_quality_rules(documents, no_documents):
     found = by_id(line_cleaning.line_quality(documents).select("doc_id", "line_quality.*"))
     for doc_id, text, _ in ROWS:
