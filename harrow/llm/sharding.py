@@ -1,14 +1,17 @@
 """Sharding by balanced label propagation: copies of a text meet in one shard, and shards stay even.
 
 Documents with equal texts are linked. Each starts in a shard picked by a hash
-of its id; in every round, linked documents move towards the shard that holds
-most of their neighbours, as far as the capacity of that shard allows. Documents
-without links then fill the shards so that their counts differ by at most one.
-All steps are DataFrame operations on a few numbers per document.
+of its id; linked documents then move as a group to the shard that holds most of
+them or, if that one is full, to another with room, until every group has its
+place. Only a group that fits no shard as a whole is cut, into as few parts as
+possible. Documents without links then fill the shards so that their counts
+differ by at most one. All steps are DataFrame operations on a few numbers per
+document, save for the largest groups, whose sizes are compared one by one.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,34 +34,63 @@ def numbered(rows: DataFrame, group: str, parts: int, order: list[str]) -> DataF
             .withColumn("number", F.col("inside") + F.col("shift")).drop("inside", "shift", "part"))
 
 
-def move_round(chunks: DataFrame, capacity: int, shards: int, turn: int) -> tuple[DataFrame, int]:
-    """One round over (key, shard, n) chunks of linked documents; also how many documents moved."""
-    loads = {r["shard"]: r["n"] for r in chunks.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    room = {s: max(0, capacity - loads.get(s, 0)) for s in range(shards)}
-    rank = F.struct(F.col("n"), (-F.col("shard")).alias("first"))
-    open_shards = [s for s in room if room[s] > 0] or list(room)
-    best = F.max(F.when(F.col("shard").isin(open_shards), rank)).over(Window.partitionBy("key"))
-    wishes = chunks.withColumn("best", best).withColumn(
-        "to", F.when(F.col("best") > rank, -F.col("best.first")).otherwise(F.col("shard"))).drop("best")
-    wishes = written(wishes, "shard_wishes")
-    flows = wishes.where("to != shard").groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()
-    accepted = {}
-    for s in range(shards):
-        wanted = sum(r["n"] for r in flows if r["to"] == s)
-        leaving = sum(r["n"] for r in flows if r["shard"] == s)
-        accepted[s] = min(1.0, (room[s] + leaving / 2) / wanted) if wanted else 1.0
-    if not flows:
-        return chunks, 0
-    share = F.element_at(F.array(*[F.lit(accepted[s]) for s in range(shards)]), F.col("to") + 1)
-    # Part of a large chunk moves; a small one moves as a whole with the accepted share as its chance.
-    chance = F.pmod(F.xxhash64("key", "shard", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-    moving = F.when(F.col("to") == F.col("shard"), F.lit(0)).when(
-        share * F.col("n") >= 100, F.floor(share * F.col("n"))).when(chance < share, F.col("n")).otherwise(0)
-    parts = F.array(F.struct(F.col("shard"), (F.col("n") - moving).alias("n")),
-                    F.struct(F.col("to").alias("shard"), moving.cast("long").alias("n")))
-    moved = (wishes.select("key", F.explode(parts).alias("part")).where("part.n > 0")
-             .groupBy("key", F.col("part.shard").alias("shard")).agg(F.sum("part.n").alias("n")))
-    return written(moved, "shard_chunks"), sum(r["n"] for r in flows)
+def place_groups(groups: list[tuple[str, int, int]], room: list[int]) -> list[tuple[str, int, int]]:
+    """``key, shard, n`` for (key, label, n) groups, the largest first; takes their places from ``room``."""
+    placed = []
+    for key, label, n in sorted(groups, key=lambda group: (-group[2], group[0])):
+        while n:
+            fitting = [s for s, free in enumerate(room) if free >= n]
+            if label in fitting:
+                shard = label
+            elif fitting:
+                shard = min(fitting, key=room.__getitem__)
+            else:
+                shard = room.index(max(room))
+            part = min(n, room[shard])
+            placed.append((key, shard, part))
+            room[shard] -= part
+            n -= part
+    return placed
+
+
+def move_round(groups: DataFrame, room: list[int], turn: int, cells: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """One round over small (key, label, n) groups: those that got a ``shard``, and the rest.
+
+    Groups ask for the shard of their label first, later for one drawn by the
+    room left. Each shard takes whole cells of groups while they fit.
+    """
+    ends = [sum(room[:s + 1]) for s in range(len(room))]
+    draw = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(ends[-1]))
+    drawn = F.size(F.filter(F.array(*[F.lit(end).cast("long") for end in ends]), lambda end: end <= draw))
+    wishes = groups.withColumn("shard", F.col("label") if turn == 0 else drawn).withColumn(
+        "cell", F.pmod(F.xxhash64("key", F.lit(-1 - turn)), F.lit(cells)))
+    taken, closed = [0] * len(room), set()
+    for row in sorted(wishes.groupBy("shard", "cell").agg(F.sum("n").alias("n")).collect()):
+        if row["shard"] in closed or row["n"] > room[row["shard"]]:
+            closed.add(row["shard"])
+        else:
+            room[row["shard"]] -= row["n"]
+            taken[row["shard"]] = row["cell"] + 1
+    fits = F.col("cell") < pick(taken, F.col("shard"))
+    rest = written(wishes.where(~fits).select("key", "label", "n"), "shard_groups")
+    return wishes.where(fits).select("key", "shard", "n"), rest
+
+
+def place_linked(groups: DataFrame, room: list[int], listed: int) -> DataFrame:
+    """``key, shard, n`` for all (key, label, n) groups; at most ``listed`` are compared one by one at a time."""
+    def one_by_one(some: DataFrame) -> DataFrame:
+        placed = place_groups([(r["key"], r["label"], r["n"]) for r in some.collect()], room)
+        columns = zip(*placed, strict=True) if placed else ([], [], [])
+        table = pa.table(dict(zip(("key", "shard", "n"), map(list, columns), strict=True)),
+                         pa.schema([("key", pa.string()), ("shard", pa.int32()), ("n", pa.int64())]))
+        return some.sparkSession.createDataFrame(table)
+
+    large = F.col("n") * listed > sum(room)
+    placed, rest, turn = one_by_one(groups.where(large)), groups.where(~large), 0
+    while rest.count() > listed:
+        moved, rest = move_round(rest, room, turn)
+        placed, turn = placed.union(moved), turn + 1
+    return placed.union(one_by_one(rest))
 
 
 def settle_linked(rows: DataFrame, chunks: DataFrame, parts: int) -> DataFrame:
@@ -80,7 +112,8 @@ def pick(values: list[int], at: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), at.cast("int") + 1)
 
 
-def shard_documents(documents: DataFrame, shards: int = 8, rounds: int = 4, part_rows: int = 50_000) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int = 8, listed: int = 8192,
+                    part_rows: int = 50_000) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row.
 
     Counts of shards differ by at most one and slots are gapless from 0. Size
@@ -95,17 +128,15 @@ def shard_documents(documents: DataFrame, shards: int = 8, rounds: int = 4, part
     parts = 1 + total // part_rows
     started = rows.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")).agg(
         F.count("*").alias("n"))
-    chunks = written(started.withColumn("copies", F.sum("n").over(Window.partitionBy("key"))).where("copies > 1")
-                     .drop("copies"), "shard_chunks")
-    for turn in range(rounds):
-        chunks, moved = move_round(chunks, total // shards, shards, turn)
-        if not moved:
-            break
+    groups = written(started.groupBy("key").agg(
+        (-F.max(F.struct("n", (-F.col("shard")).alias("first")))["first"]).alias("label"), F.sum("n").alias("n"))
+        .where("n > 1"), "shard_groups")
+    target = [total // shards + (s < total % shards) for s in range(shards)]
+    chunks = written(place_linked(groups, list(target), listed), "shard_chunks")
 
     settled = settle_linked(rows, chunks, parts).withColumn("wish", F.coalesce("wish", F.lit(-1)))
     settled = written(numbered(settled, "wish", parts, ["doc_id", "size", "text_crc32"]), "shard_numbers")
     wished = {r["wish"]: r["count"] for r in settled.groupBy("wish").count().collect()}
-    target = [total // shards + (s < total % shards) for s in range(shards)]
     # Documents beyond a shard's share and those without copies form one queue that fills the open places in turn.
     over = [max(0, wished.get(s, 0) - target[s]) for s in range(shards)]
     taken = [min(wished.get(s, 0), target[s]) for s in range(shards)]

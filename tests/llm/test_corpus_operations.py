@@ -121,6 +121,19 @@ def test_shards_are_even_and_keep_copies_together(documents, no_documents):
     assert sharding.shard_documents(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("listed", [8192, 20])
+def test_shards_cut_only_groups_larger_than_a_shard(spark, listed):
+    texts = ["hot"] * 1000 + [f"pair {i // 2}" for i in range(1600)] + [f"single {i}" for i in range(400)]
+    rows = sharding.shard_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), listed=listed).collect()
+    places = {}
+    for row in rows:
+        places.setdefault(texts[row["doc_id"]], set()).add(row["shard"])
+    assert len(places.pop("hot")) == 3
+    assert [text for text, shards in places.items() if len(shards) > 1] == []
+    assert sorted(sum(r["shard"] == s for r in rows) for s in range(8)) == [375] * 8
+
+
 def test_mix_meets_its_targets(documents, no_documents):
     rows = source_mixing.mix_sources(documents).collect()
     assert len(rows) == len(ROWS)
