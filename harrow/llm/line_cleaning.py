@@ -26,21 +26,31 @@ BOILERPLATE = (
     "subscribe to", "click here", "read more", "share this", "skip to content", "powered by", "enable javascript",
 )
 
+# Bars and arrows between the entries of a navigation line, and guillemets in pairs, which quote.
+SEPARATOR = "[|»›→]"
+QUOTE = "«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
+
 PREFIX = "_line_cleaning_"
 
 
-def line_fails(line: Column, with_phrases: bool = True, most_symbols: float = 0.1, boilerplate_length: int = 160) -> Column:
+def line_fails(line: Column, with_phrases: bool = True, most_symbols: float = 0.1, boilerplate_length: int = 160,
+               entry_words: int = 4) -> Column:
     """Whether a line is navigation, boilerplate or has the punctuation of junk; a blank line passes.
 
     The search for phrases can be left out where the whole text has none.
-    Navigation has three or more bars or arrows between entries. Punctuation
-    fails if symbols and exclamation marks exceed ``most_symbols`` of the line.
+    Navigation has three or more bars or arrows between entries of up to
+    ``entry_words`` words on average; guillemets around a quotation do not
+    count. Punctuation fails if symbols and exclamation marks exceed ``most_symbols`` of the line.
     """
     marks = F.regexp_count(line, F.lit("[#*$%&|<>!]"))
-    links = F.regexp_count(line, F.lit("[|»›→]"))
+    # Few lines have three separators at all, so only those are searched for quotations and words.
+    links = F.regexp_count(F.regexp_replace(line, QUOTE, ""), F.lit(SEPARATOR))
+    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D|«»‹›→]+"))
+    navigation = F.when(F.regexp_count(line, F.lit(SEPARATOR)) >= 3,
+                        (links >= 3) & (words <= entry_words * (links + 1)))
     phrases = "(?i)(" + "|".join(BOILERPLATE) + ")"
     short = F.length(line) <= boilerplate_length
-    fails = (links >= 3) | ((marks > 2) & (marks > most_symbols * F.length(line)))
+    fails = F.coalesce(navigation, F.lit(False)) | ((marks > 2) & (marks > most_symbols * F.length(line)))
     return fails | (short & line.rlike(phrases)) if with_phrases else fails
 
 

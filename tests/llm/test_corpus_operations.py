@@ -121,6 +121,15 @@ def test_shards_are_even_and_keep_copies_together(documents, no_documents):
     assert sharding.shard_documents(no_documents).count() == 0
 
 
+def test_quotations_and_bars_in_long_lines_are_no_navigation(spark):
+    part = prose(30)
+    texts = [f"{part} « un » {part} « deux » {part} « trois » {part}", f"{part} »eins« {part} »zwei« {part} »drei« {part}",
+             " | ".join([part] * 2 + [prose(30), prose(30)]), f"{prose(90)}\nHome » News » Sport » About us"]
+    found = by_id(line_cleaning.line_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+                  .select("doc_id", "line_quality.clean_text"))
+    assert [found[i]["clean_text"] for i in range(4)] == [*texts[:3], texts[3].split("\n")[0]]
+
+
 @pytest.mark.parametrize("listed", [8192, 20])
 def test_shards_cut_only_groups_larger_than_a_shard(spark, listed):
     texts = ["hot"] * 1000 + [f"pair {i // 2}" for i in range(1600)] + [f"single {i}" for i in range(400)]
