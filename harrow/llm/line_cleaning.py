@@ -20,7 +20,7 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = "[#*$%&|<>]"
 
-# Phrases that mark a short line as part of the page around a text.
+# Phrases that mark a short line as part of the page around a text if they make up most of it.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service", "sign up", "log in",
     "subscribe to", "click here", "read more", "share this", "skip to content", "powered by", "enable javascript",
@@ -48,10 +48,14 @@ def line_fails(line: Column, with_phrases: bool = True, most_symbols: float = 0.
     words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D|«»‹›→]+"))
     navigation = F.when(F.regexp_count(line, F.lit(SEPARATOR)) >= 3,
                         (links >= 3) & (words <= entry_words * (links + 1)))
-    phrases = "(?i)(" + "|".join(BOILERPLATE) + ")"
+    phrases = r"(?i)(?<![\p{L}\p{N}])(" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
+    letters = F.lit(r"\p{L}")
     short = F.length(line) <= boilerplate_length
+    # A sentence may contain such a phrase, so the letters outside of phrases are counted too.
+    boilerplate = F.when(short & line.rlike(phrases), 2 * F.regexp_count(
+        F.regexp_replace(line, phrases, ""), letters) < F.regexp_count(line, letters))
     fails = F.coalesce(navigation, F.lit(False)) | ((marks > 2) & (marks > most_symbols * F.length(line)))
-    return fails | (short & line.rlike(phrases)) if with_phrases else fails
+    return fails | F.coalesce(boilerplate, F.lit(False)) if with_phrases else fails
 
 
 def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: float = 0.5,

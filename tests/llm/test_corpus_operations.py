@@ -130,6 +130,13 @@ def test_quotations_and_bars_in_long_lines_are_no_navigation(spark):
     assert [found[i]["clean_text"] for i in range(4)] == [*texts[:3], texts[3].split("\n")[0]]
 
 
+def test_sentences_with_page_phrases_stay(spark):
+    kept = ["The library lists each catalog in its own room.", "Those who sign up early get the better seats in the hall."]
+    cut = ["Read more »", "© 2024 Acme. All rights reserved.", "Log in / Sign up"]
+    documents = spark.createDataFrame([(1, "\n".join(kept + cut))], "doc_id long, text string")
+    assert line_cleaning.line_quality(documents).first()["line_quality"]["clean_text"] == "\n".join(kept)
+
+
 @pytest.mark.parametrize("listed", [8192, 20])
 def test_shards_cut_only_groups_larger_than_a_shard(spark, listed):
     texts = ["hot"] * 1000 + [f"pair {i // 2}" for i in range(1600)] + [f"single {i}" for i in range(400)]
