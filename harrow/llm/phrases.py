@@ -24,8 +24,8 @@ from harrow.llm.storage import written
 from harrow.llm.text_arrays import LOWER, byte_view, mix, text_slices
 from harrow.session import read_table
 
-BLOCK_WORDS = 1 << 20
-SLICE_BYTES = 8 << 20
+BLOCK_WORDS = 1 << 19
+SLICE_BYTES = 4 << 20
 # Bits of the map of candidates, for any input. Where it fills up, more phrases are counted by their words.
 MAP_BITS = 28
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -110,8 +110,9 @@ def candidate_map(texts: DataFrame, support: int, longest: int, n_shards: int) -
                 yield pa.RecordBatch.from_pydict({"shard": pa.array(np.full(len(n), shard, dtype=np.int8)),
                                                   "phrase": pa.array(phrase.view(np.int64)), "n": pa.array(n)})
 
-    frequent = texts.mapInArrow(counted, "shard byte, phrase long, n long").groupBy("shard", "phrase").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= share)
+    # Blocks are summed already, and most phrases of a task occur once in it, so they are dealt out as they are.
+    frequent = texts.mapInArrow(counted, "shard byte, phrase long, n long").repartition("shard", "phrase").groupBy(
+        "shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= share)
     place = F.shiftrightunsigned("phrase", 64 - MAP_BITS) + 1
     bits = np.zeros((1 << MAP_BITS) // 8, dtype=np.uint8)
     parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
