@@ -143,14 +143,16 @@ def phrase_counts(texts: DataFrame, support: int, longest: int, n_shards: int) -
             number = group[:fresh] * len(words) + word[:fresh]
             _, first, n = np.unique(number, return_index=True, return_counts=True)
             yield rows(1, first, n, words.take(pa.array(word[first])))
-            known = np.arange(fresh)
+            known = np.ones(fresh, dtype=bool)
             for ahead, (start, value) in enumerate(phrase_hashes(block, longest), 1):
                 place = value >> np.uint64(64 - MAP_BITS)
-                start = start[(shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-                # Its beginning reaches the support too, so it is known.
-                number = number[np.searchsorted(known, start)] * len(words) + word[start + ahead]
-                _, first, number, n = np.unique(number, return_index=True, return_inverse=True, return_counts=True)
-                known = start
+                marked = (shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                # A phrase that reaches the support has a beginning that does so too.
+                start = start[marked & known[start]]
+                _, first, inverse, n = np.unique(number[start] * len(words) + word[start + ahead], return_index=True,
+                                                 return_inverse=True, return_counts=True)
+                number[start], known = inverse, np.zeros(fresh, dtype=bool)
+                known[start] = True
                 yield rows(ahead + 1, start[first], n, pc.binary_join_element_wise(
                     *[words.take(pa.array(word[start[first] + i])) for i in range(ahead + 1)], b" "))
 

@@ -101,7 +101,7 @@ def settle_linked(rows: DataFrame, chunks: DataFrame, parts: int) -> DataFrame:
     cells = rows.groupBy("key", "part").agg(F.count("*").alias("rows")).join(plan, "key").withColumn(
         "shift", F.sum("rows").over(Window.partitionBy("key").orderBy("part")) - F.col("rows")).drop("rows")
     place = F.row_number().over(Window.partitionBy("key", "part").orderBy("doc_id")) - 1 + F.col("shift")
-    upto = lambda i: F.aggregate(F.slice("plan", 1, i + 1), F.lit(0).cast("long"), lambda t, x: t + x["n"])
+    upto = lambda i: F.aggregate(F.slice("plan", 1, i + 1), F.lit(0).cast("long"), lambda t, x: t + x["n"])
     wish = F.filter(F.transform("plan", lambda x, i: F.struct(upto(i).alias("end"), x["shard"].alias("shard"))),
                     lambda x: x["end"] > F.col("place"))[0]["shard"]
     return (rows.join(cells, ["key", "part"], "left").withColumn("place", place).withColumn("wish", wish)

@@ -43,12 +43,14 @@ def made_up_rows():
     return [*rows, (None, "de"), ("", None), (" ", "xx"), ("new york city " * 40, "en"), ("lone", "one")]
 
 
-@pytest.mark.parametrize("longest, best", [(3, 2000), (4, 20), (2, 5)])
-def test_phrases_equal_a_plain_count(spark, longest, best):
+@pytest.mark.parametrize("support, longest, best, map_bits", [(10, 3, 2000, 28), (10, 4, 20, 28), (10, 2, 5, 28), (3, 4, 2000, 15)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, support, longest, best, map_bits):
+    # In a small map many rare phrases pass for candidates.
+    monkeypatch.setattr(phrases, "MAP_BITS", map_bits)
     rows = made_up_rows()
     table = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, phrase int").repartition(7)
-    found = phrases.collocations(table, support=10, longest=longest, best=best)
-    assert {tuple(r) for r in found.collect()} == expected(rows, 10, longest, best)
+    found = phrases.collocations(table, support=support, longest=longest, best=best)
+    assert {tuple(r) for r in found.collect()} == expected(rows, support, longest, best)
 
 
 def test_blocks_do_not_change_counts(spark, monkeypatch):
