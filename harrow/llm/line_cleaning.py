@@ -68,7 +68,7 @@ def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: flo
     clean_text (the lines that pass) and kept. A null text counts as empty and
     is not kept. A column that is already called ``line_quality`` is replaced.
     """
-    name = lambda part: F.col(PREFIX + part)
+    name = lambda part: F.col(PREFIX + part)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.drop("line_quality").withColumns({
         PREFIX + "words": F.array_remove(F.split(text, SPACE + "+"), ""),
@@ -91,7 +91,7 @@ def line_quality(documents: DataFrame, least_words: int = 50, most_repeated: flo
     rows = rows.withColumn(PREFIX + "sorted", F.when(
         F.size(F.array_distinct(name("windows"))) < F.size(name("windows")),
         F.array_sort(F.transform(name("windows"), lambda value, i: F.struct(value.alias("value"), i.alias("at"))))))
-    same = lambda entry, i: F.coalesce(F.get(name("sorted"), i)["value"] == entry["value"], F.lit(False))
+    same = lambda entry, i: F.coalesce(F.get(name("sorted"), i)["value"] == entry["value"], F.lit(False))
     repeated = F.array_sort(F.transform(
         F.filter(name("sorted"), lambda entry, i: same(entry, i - 1) | same(entry, i + 1)), lambda entry: entry["at"]))
     covered = F.aggregate(

@@ -118,7 +118,7 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
     def scan(key: tuple, mine: pa.Table, theirs: pa.Table) -> pa.Table:
         found = {"query_id": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
         if len(mine) and len(theirs):
-            read = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+            read = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
             rows, ids = read(mine), mine["vec_id"].to_numpy()
             turned = rows @ rotation
             for part in range(0, len(theirs), 256):
