@@ -21,8 +21,10 @@ then travels with every row and joins and aggregates carry it as a key.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +36,8 @@ from harrow.operators.validate import cast_failures, overlong_values, string_fie
 from harrow.plans import run_log
 from harrow.session import new_location, read_table
 from harrow.sources.feed import PERSON_COLUMNS, file_summaries, person_files, scan_feed_with_drift
+from harrow.sources.published import publish, read_published
+from harrow.sources.sinks import write_replacing
 
 # Feed header names renamed on staging; the other header names are kept.
 STAGING_RENAMES = {
@@ -105,6 +109,9 @@ STRICT_DATE_COLUMNS = {"Date of Birth": T.DateType(), "Purchase Date": T.DateTyp
 
 ROW_KEYS = ["file_name", "line_no"]
 PIPELINE_NAME = "person_feed_daily"
+FEED_LINES = "file_name string, line_no int, line string"
+# The tables that a load replaces.
+LOAD_TABLES = ["master", "typed", "quarantine"]
 
 
 # ---------------------------------------------------------------- staging
@@ -377,53 +384,47 @@ def load_person_feed(
     load_date: dt.date | None = None,
     now: dt.datetime | None = None,
     fail_after: str | None = None,
+    publish_tables: Callable[[dict[str, str]], object] | None = None,
 ) -> dict[str, object]:
     """Run one daily load and write its outputs under ``out_root``.
 
     The run log gets a ``start`` event first; the typed table, quarantine
     table and new master are written to fresh folders of this run; the row
-    counts are recorded; and only after every write succeeds the run gets
-    ``complete``. Any failure records ``fail`` with its message and leaves
-    the previous master untouched, since nothing is written in place.
-    ``fail_after`` names a step after which to stop with an error, which
-    exercises the restart path.
+    counts are taken as rows are written; ``publish_tables``, if given, gets
+    the new folders; and only then the run gets ``complete``. Any failure
+    records ``fail`` with its message and leaves the previous tables untouched,
+    since nothing is written in place. ``fail_after`` names a step after which
+    to stop with an error, which exercises the restart path.
     """
-    load_date = load_date or export_date
     events = run_log.EventWriter(spark, f"{out_root}/run_events", run_id, PIPELINE_NAME, now)
-    run_dir = f"{out_root}/runs/{run_id}"
-    frames = load_frames(lines, master, export_date, load_date)
-    staged_total = None
+    run_dir = f"{out_root}/runs/{run_id}-{uuid.uuid4().hex[:8]}"
+    places = {name: f"{run_dir}/{name}" for name in LOAD_TABLES}
     events.start()
     try:
-        validated_path = f"{run_dir}/validated"
-        frames["validated"].write.mode("errorifexists").parquet(validated_path)
-        validated = spark.read.parquet(validated_path)
-        staged_total = validated.count()
+        staged = Observation()
+        validate_person_feed(stage_person_feed(lines, export_date, load_date or export_date)).observe(
+            staged, F.count("*").alias("total"), F.count_if(F.col("GoodToImport") == 1).alias("passed"),
+        ).write.parquet(f"{run_dir}/validated")
+        validated = spark.read.parquet(f"{run_dir}/validated")
         _stop_if(fail_after, "validate")
-        typed = typed_person_rows(validated)
-        typed.write.mode("errorifexists").parquet(f"{run_dir}/typed")
+        write_replacing(typed_person_rows(validated), places["typed"], typed_person_rows(validated).schema)
         _stop_if(fail_after, "typed")
-        quarantine_person_rows(validated).write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
+        write_replacing(quarantine_person_rows(validated), places["quarantine"], quarantine_person_rows(validated).schema)
         _stop_if(fail_after, "quarantine")
 
-        clean = clean_person_rows(spark.read.parquet(f"{run_dir}/typed"))
-        changed = detect_changed_persons(master, clean)
-        updated = update_master_persons(master, changed)
-        distinct_new = dedupe_new_persons(find_new_persons(master, clean))
-        inserted = assign_person_ids(distinct_new, next_person_id(master))
-        inserted.write.mode("errorifexists").parquet(f"{run_dir}/inserted")
-        inserted = spark.read.parquet(f"{run_dir}/inserted")
-        updated.unionByName(inserted).write.mode("errorifexists").parquet(f"{run_dir}/master")
+        clean = clean_person_rows(spark.read.parquet(places["typed"]))
+        # Pairs that changed are few and needed twice, so the master is compared once.
+        detect_changed_persons(master, clean).write.parquet(f"{run_dir}/changed")
+        changed = spark.read.parquet(f"{run_dir}/changed")
+        inserted, n_inserted = number_rows(dedupe_new_persons(find_new_persons(master, clean)), "P_ID",
+                                           start=next_person_id(master))
+        update_master_persons(master, changed).unionByName(inserted.select(*MASTER_COLUMNS)).write.parquet(places["master"])
         _stop_if(fail_after, "master")
 
-        counts = validated.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("GoodToImport") == 1).alias("passed"),
-            F.count_if(F.col("GoodToImport") == 0).alias("failed"),
-        ).first()
-        n_updated = changed.select("P_ID").distinct().count()
-        n_inserted = inserted.count()
-        events.counts(staged_total, counts["passed"], counts["failed"], n_inserted, n_updated)
+        total, passed = (staged.get.get(name, 0) for name in ("total", "passed"))
+        events.counts(total, passed, total - passed, n_inserted, changed.select("P_ID").distinct().count())
+        if publish_tables is not None:
+            publish_tables(places)
         events.complete()
     except LoadFailed as exc:
         events.fail(str(exc))
@@ -432,15 +433,57 @@ def load_person_feed(
         events.fail(f"{type(exc).__name__}: {exc}")
         raise
     return {
-        "master": spark.read.parquet(f"{run_dir}/master"),
-        "typed": spark.read.parquet(f"{run_dir}/typed"),
-        "quarantine": spark.read.parquet(f"{run_dir}/quarantine"),
+        **{name: spark.read.parquet(place) for name, place in places.items()},
         "run_log": run_log.run_log_state(spark.read.parquet(f"{out_root}/run_events")),
         "counts": spark.read.parquet(f"{out_root}/run_events_counts"),
-        "master_path": f"{run_dir}/master",
+        "master_path": places["master"],
     }
 
 
+def start_published_loads(master: DataFrame, place: str) -> None:
+    """Publishes ``master`` as the current one at ``place``, beside empty typed and quarantine tables."""
+    spark = master.sparkSession
+    start = f"{place}/start-{uuid.uuid4().hex[:8]}"
+    validated = validate_person_feed(stage_person_feed(spark.createDataFrame([], FEED_LINES)))
+    first = {"master": master.select(*MASTER_COLUMNS), "typed": typed_person_rows(validated),
+             "quarantine": quarantine_person_rows(validated)}
+    for name, rows in first.items():
+        rows.write.parquet(f"{start}/{name}")
+    publish(spark, place, {name: f"{start}/{name}" for name in LOAD_TABLES})
+
+
+def load_published_persons(lines: DataFrame, place: str, export_date: dt.date, run_id: str,
+                           load_date: dt.date | None = None, fail_after: str | None = None) -> dict[str, object]:
+    """One daily load on the master published at ``place``; its three tables replace the published ones in one step.
+
+    A load that fails, at any step, leaves all three as they were and can be
+    run again.
+    """
+    spark = lines.sparkSession
+
+    def replace(places: dict[str, str]) -> None:
+        _stop_if(fail_after, "counts")
+        publish(spark, place, places)
+
+    return load_person_feed(spark, lines, read_published(spark, place, "master"), export_date, place, run_id, load_date,
+                            fail_after=fail_after, publish_tables=replace)
+
+
+def publish_daily_person_loads(lines: DataFrame, master: DataFrame, place: str) -> DataFrame:
+    """The loads of all export dates in turn; ``export_date, table_name, row_count`` of what each one published."""
+    spark = lines.sparkSession
+    start_published_loads(master, place)
+    # Each load then reads the lines of its own day only.
+    person_files(lines).write.partitionBy("export_date").parquet(f"{place}/feed_lines")
+    feed = spark.read.parquet(f"{place}/feed_lines")
+    counts = []
+    for day in export_dates(lines):
+        own = feed.where(F.col("export_date") == F.lit(day)).drop("export_date")
+        load_published_persons(own, place, day, f"person-load-{day.isoformat()}")
+        counts += [(day, name, read_published(spark, place, name).count()) for name in LOAD_TABLES]
+    return spark.createDataFrame(counts, "export_date date, table_name string, row_count bigint")
+
+
 def _stop_if(fail_after: str | None, step: str) -> None:
     if fail_after == step:
         raise LoadFailed(f"load stopped after step {step}")
@@ -705,6 +748,11 @@ def load_person_feed_job(spark: SparkSession, root: str) -> DataFrame:
     return out["master"]
 
 
+def publish_daily_person_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily load in turn on the tables that the one before published; returns their row counts."""
+    return publish_daily_person_loads(_lines(spark, root), _master(spark, root), new_location(spark, "published_persons"))
+
+
 def backfill_person_master_job(spark: SparkSession, root: str) -> DataFrame:
     """Every export date loaded in order onto the starting master; returns the final master."""
     return backfill_person_master(spark, _lines(spark, root), _master(spark, root), new_location(spark, "backfill"))
