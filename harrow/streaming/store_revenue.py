@@ -1,14 +1,16 @@
 """Daily store revenue kept current from the stream of landed sale lines.
 
-Each micro-batch cleans its lines as silver does, drops lines whose key was
-already counted by an earlier batch (retries and repeats land the same line
-again), records the new line keys (partitioned by sale date, so later lookups
-read only the dates they need) and counts the receipts first seen for each
-store and day, then writes the batch's additive contribution (lines,
-receipts, units, revenue) per store and day. The report is the sum of contributions.
-Late lines simply add to their sale day's group. Every batch output is its own
-partition, overwritten on replay, so batching and restarts do not change the
-result.
+A sale line counts as it landed first, but files can be processed in another
+order than they landed. So the stream stores the first copy that it knows of
+every line. A micro-batch takes the receipts it mentions as stored, adds its
+own rows, and writes by how much this changes the lines, receipts, units and
+revenue of each store and day: a copy that landed earlier than the counted one
+takes that one's place. The report is the sum of these changes, whatever the
+order of the files.
+
+Stored lines lie in buckets by receipt, and a batch reads the buckets that it
+needs. Every batch writes its own partition, overwritten on replay, so batching
+and restarts do not change the result.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from harrow.plans.retail import LINE_KEY, revenue_contribution, silver_receipt_lines, sum_contributions
+from harrow.plans.retail import LINE_KEY, silver_receipt_lines, store_revenue_by_day, sum_contributions
 from harrow.streaming import batches
 from harrow.streaming.bronze import landed_stream
 
@@ -37,32 +39,36 @@ RECEIPT_LINE_SCHEMA = T.StructType([
 ])
 
 GROUP = ["store_code", "sale_date"]
+MEASURES = ["line_count", "receipt_count", "units", "revenue"]
+# A line's copies in the order in which they count: by landing time, then file, then values.
+COPY = ["ingested_at", "source_file", "store_code", "product_code", "shopper_id", "quantity", "unit_price",
+        "discount_amount", "sold_at"]
+LINE_BUCKETS = 64
 
 
 def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: str) -> None:
-    """Add one micro-batch of landed lines: new line keys, new receipts and the batch's contribution.
-
-    Seen keys are stored partitioned by sale date. New lines are those whose
-    key no day has; receipts are counted against the touched days only.
-    """
-    landed_lines = silver_receipt_lines(landed).select(*LINE_KEY, *GROUP, "quantity", "amount").persist()
-    days = [r[0] for r in landed_lines.select("sale_date").distinct().collect()]
-    seen = batches.read_before(spark, f"{out_root}/line_keys", batch_id)
-    lines = landed_lines
-    if seen is not None:
-        # A later copy of a line can name another sale day, so keys are looked up in all of them.
-        lines = lines.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
-        seen = seen.where(F.col("sale_date").isin(days))
-    lines = lines.persist()
-    lines.select(*LINE_KEY, *GROUP).repartitionByRange("sale_date", "receipt_id").write.mode(
-        "overwrite").partitionBy("sale_date").parquet(
-        batches.batch_path(f"{out_root}/line_keys", batch_id)
-    )
+    """Add one micro-batch of landed lines: its change of the report, and the lines it adds or corrects."""
+    landed = landed.select(*LINE_KEY, *COPY, F.pmod(F.xxhash64("receipt_id"), F.lit(LINE_BUCKETS)).alias("bucket"))
+    stored = batches.read_before(spark, f"{out_root}/lines", batch_id)
+    if stored is None:
+        stored = spark.createDataFrame([], landed.schema)
+    # At most one value for each bucket; the batch's receipts lie in no other.
+    buckets = [r[0] for r in landed.select("bucket").distinct().collect()]
+    known = stored.where(F.col("bucket").isin(buckets)).join(
+        landed.select("receipt_id").distinct(), "receipt_id", "left_semi")
+    copies = known.withColumn("new", F.lit(False)).unionByName(landed.withColumn("new", F.lit(True)))
+    first = copies.groupBy(*LINE_KEY, "bucket").agg(
+        F.min(F.struct(*COPY, "new")).alias("first"),
+        F.min(F.when(~F.col("new"), F.struct(*COPY))).alias("counted")).persist()
 
-    delta = revenue_contribution(lines, seen)
-    batches.write_batch(delta, f"{out_root}/deltas", batch_id)
-    lines.unpersist()
-    landed_lines.unpersist()
+    counts = [store_revenue_by_day(silver_receipt_lines(first.where(f"{copy} is not null").select(
+        *LINE_KEY, f"{copy}.*"))) for copy in ("first", "counted")]
+    taken = counts[1].select(*GROUP, *[(-F.col(c)).alias(c) for c in MEASURES])
+    batches.write_batch(sum_contributions(counts[0].unionByName(taken)), f"{out_root}/deltas", batch_id)
+    first.where("first.new").select(*LINE_KEY, "first.*", "bucket").drop("new").repartitionByRange(
+        "bucket", "receipt_id").write.mode("overwrite").partitionBy("bucket").parquet(
+        batches.batch_path(f"{out_root}/lines", batch_id))
+    first.unpersist()
 
 
 def stream_store_revenue(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
@@ -81,8 +87,8 @@ def stream_store_revenue(spark: SparkSession, landing: str, out_root: str, check
 
 
 def current_revenue(spark: SparkSession, out_root: str) -> DataFrame:
-    """The daily store report: the sum of all batch contributions."""
+    """The daily store report: the sum of all changes. Corrections can leave a store and day without lines."""
     deltas = batches.read_all(spark, f"{out_root}/deltas")
     if deltas is None:
         raise ValueError("no batch has been added yet")
-    return sum_contributions(deltas)
+    return sum_contributions(deltas).where("line_count > 0")

@@ -1,8 +1,11 @@
 """Streams equal their batch counterparts however the input is cut into files, stopped and restarted."""
 
+import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from harrow.plans import estimator as E
@@ -50,20 +53,38 @@ def test_request_log_stream_equals_batch(spark, data_dir, scratch):
         assert rows(bad) == rows(L.quarantine_bad_envelopes(table))
 
 
-def test_store_revenue_stream_equals_batch(spark, data_dir, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_store_revenue_stream_equals_batch(spark, data_dir, scratch, newest_first):
     root = os.path.join(data_dir, "odd")
     table = spark.read.parquet(f"{root}/receipt_lines.parquet")
     expected = rows(R.store_revenue_by_day(R.silver_receipt_lines(table)))
-    cutoff = table.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    early = F.col("ingested_at") < table.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
     landing = f"{scratch}/landing"
-    land(table.where(F.col("ingested_at") < cutoff), "ingested_at", landing, 3)
-    store_revenue.stream_store_revenue(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")
-    land(table.where(F.col("ingested_at") >= cutoff), "ingested_at", landing, 3)
-    store_revenue.stream_store_revenue(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")
+    for half in (~early, early) if newest_first else (early, ~early):
+        land(table.where(half), "ingested_at", landing, 3)
+        store_revenue.stream_store_revenue(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")
     store_revenue.stream_store_revenue(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")
     assert rows(store_revenue.current_revenue(spark, f"{scratch}/out")) == expected
 
 
+def test_an_earlier_copy_replaces_the_counted_one(spark, scratch):
+    # Made-up sales for the test: the copy landed first names another store, day and quantity.
+    def sale(receipt, line, store, quantity, day, landed):
+        return (receipt, line, store, "P", None, quantity, Decimal("2.00"), Decimal("0.00"), dt.datetime(2026, 1, day), "f",
+                dt.datetime(2026, 2, landed))
+
+    waves = [[sale("r", 1, "B", 5, 2, 9), sale("r", 2, "B", 1, 2, 9), sale("s", 1, "B", 1, 3, 9)],
+             [sale("r", 1, "A", 3, 1, 8), sale("s", 1, "C", 7, 3, 10)], [sale("s", 1, "A", 1, 1, 7)]]
+    for number, wave in enumerate(waves):
+        batch = spark.createDataFrame(wave, store_revenue.RECEIPT_LINE_SCHEMA)
+        # A batch that runs again writes the same.
+        for _ in range(2):
+            store_revenue.add_batch(spark, batch, number, scratch)
+    found = {tuple(r) for r in store_revenue.current_revenue(spark, scratch).collect()}
+    assert found == {("A", dt.date(2026, 1, 1), 2, 2, 4, Decimal("8.00")), ("B", dt.date(2026, 1, 2), 1, 1, 1, Decimal("2.00"))}
+
+
+
 def test_prospect_stream_equals_batch(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     table = spark.read.parquet(f"{root}/api_requests.parquet")
