@@ -6,7 +6,7 @@ apart from a key present with JSON null, and a JSON number from a string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -14,7 +14,12 @@ FLOAT_TYPES = ["DOUBLE", "FLOAT"]
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when it does not parse."""
+    """VARIANT of a JSON text, NULL when it does not parse.
+
+    Where an object repeats a key, the last value counts. Spark takes that rule
+    from the session, so it is set there.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

@@ -76,7 +76,9 @@ def parse_estimate_requests(requests: DataFrame) -> DataFrame:
         )
 
     def store_problem(s: Column) -> Column:
-        return F.when(J.field(s, "StoreNumber").isNull(), F.lit("StoreNumber is missing in segments"))
+        # A segment with a negative quantity is left out later, so it needs no store.
+        counts = J.whole_number(J.field(s, "quantity")) >= 0
+        return F.when(J.field(s, "StoreNumber").isNull() & counts, F.lit("StoreNumber is missing in segments"))
 
     first_quantity_problem = F.try_element_at(
         F.filter(F.transform(segs, segment_problem), lambda m: m.isNotNull()), F.lit(1)

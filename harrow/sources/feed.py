@@ -33,19 +33,21 @@ PERSON_COLUMNS = [
 PERSON_FILE_PATTERN = r"(^|/)Patient_([0-9]{8})_[^/]*\.txt$"
 
 FEED_SEPARATOR = "|"
+QUOTED = '"(?:[^"]+|"")*+"'
 
 
 def _fields(line: Column, sep: str = FEED_SEPARATOR) -> Column:
     """The fields of one delimited line as an array of strings (empty field is NULL).
 
     ``"`` quotes a field holding the separator or a quote, and ``""`` inside
-    quotes is one quote.
+    quotes is one quote. A field with text behind its closing quote is not
+    quoted and stays as it is.
     """
     mark = re.escape(sep)
     # With a separator in front, every field is a separator and a quoted or plain value.
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f'{mark}("(?:[^"]+|"")*+"|[^{mark}]*)'), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f'{mark}({QUOTED}[^{mark}]*|[^{mark}]*)'), 1)
     return F.transform(raw, lambda x: F.when(
-        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+        x.startswith('"') & x.rlike(f"^{QUOTED}$"),
         F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).when(x != "", x))
 
 

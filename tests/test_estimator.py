@@ -205,3 +205,16 @@ def test_approx_counts_within_three_percent(spark, data_dir):
     for key, n in exact.items():
         if n >= 1000:
             assert key in approx and abs(approx[key] - n) <= 0.03 * n, (key, n, approx.get(key))
+
+
+def test_which_segments_need_a_store(spark):
+    # Made-up requests for the test: one segment without a store each, and a body that repeats a key.
+    def body(quantity, start=""):
+        return '{%s"orderId": 1, "version": 1, "logKey": "k", "orderQuantity": 1, "segments": [{"quantity": %s}]}' % (
+            start, quantity)
+
+    bodies = [body("-3"), body('"-3"'), body("-1.5"), body("-0.5"), body("0"), body("2"), body("-3", '"orderId": 2, ')]
+    reqs = spark.createDataFrame([(i, E.ESTIMATE_FUNCTION, b) for i, b in enumerate(bodies)],
+                                 "request_id bigint, function_name string, body string")
+    found = {r.request_id: r.valid for r in E.validate_estimate_requests(reqs).collect()}
+    assert [found[i] for i in range(len(bodies))] == [True, True, True, False, False, False, True]

@@ -70,6 +70,34 @@ def test_a_repeated_run_adds_nothing_to_the_history(spark, scratch, data_dir):
     assert second["history"].count() == n == first["batch"].count()
 
 
+def test_a_half_written_batch_is_completed(spark, scratch):
+    # Made-up batches for the test; the first attempt stops before its batches are listed as complete.
+    rows = [(i, f"K{i % 2}", f"S{i}", i, None, "June", dt.datetime(2026, 1, 1)) for i in range(6)]
+    batch = spark.createDataFrame(rows, O.HISTORY_SCHEMA)
+    half = batch.where("request_id < 3")
+    half.write.partitionBy("LogKey").parquet(f"{scratch}/rows/write=stopped")
+    assert O.read_history(spark, scratch).count() == 0
+    O.write_history(batch.where("LogKey = 'K0'"), scratch)
+    O.write_history(batch, scratch)
+    O.write_history(batch, scratch)
+    assert sorted(map(tuple, O.read_history(spark, scratch).collect())) == sorted(rows)
+
+
+def test_log_messages_of_unusable_file_urls(spark):
+    # Made-up requests for the test: what each one publishes.
+    bodies = {
+        '{"fileURL": 5, "orderId": 1, "version": 1}': {"error"}, '{"fileURL": "gs://bucket"}': {"error"},
+        '{"fileURL": "gs://bucket/a.csv"}': {"request", "error"}, '{"orderId": 1}': set(), '{"fileURL": "b/a"} {}': set(),
+        '{"fileURL": 1, "fileURL": "b/a", "orderId": 1, "version": 1}': {"request", "error"}, '[{"fileURL": "b/a"}]': set(),
+    }
+    reqs = spark.createDataFrame([(i, "order_ingest", dt.datetime(2026, 1, 1), None, body) for i, body in enumerate(bodies)],
+                                 REQUESTS)
+    found = {i: set() for i in range(len(bodies))}
+    for r in O.ingest_log_messages(O.parse_ingest_requests(reqs), spark.createDataFrame([], "request_id bigint")).collect():
+        found[r.request_id].add(r.kind)
+    assert list(found.values()) == list(bodies.values())
+
+
 def test_resent_batch_gives_its_first_estimate(spark, scratch):
     # Made-up requests for the test: two orders of one file, and one without a file.
     url = "gs://bucket/a/b.csv"

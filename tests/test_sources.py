@@ -12,6 +12,7 @@ from harrow.operators.keys import assign_surrogate_keys
 from harrow.operators.validate import conform_to_schema, string_field
 from harrow.plans import person_feed as P
 from harrow.sources.database import cast_like, embedded_connection, read_table_query, write_table
+from harrow.sources.feed import scan_feed_with_drift
 from harrow.sources.order_csv import read_order_csv_files, write_order_csv_files
 from harrow.sources.sinks import write_replacing
 from harrow.sources.text_files import read_numbered_lines
@@ -100,3 +101,12 @@ def test_feed_files_read_like_the_line_table(spark, data_dir, scratch):
     want = Counter(map(tuple, from_table.withColumn("file_name", F.regexp_extract("file_name", r"([^/]+)$", 1))
                        .select("file_name", *cols).collect()))
     assert got == want and sum(got.values()) > 0
+
+
+def test_text_behind_a_closing_quote_stays(spark):
+    # Made-up, partly broken fields for the test.
+    name = "x/Patient_20260105_1.txt"
+    line = '"h"i|"a|b"c|"d|e"|""|"f""g"|"open|j'
+    lines = spark.createDataFrame([(name, 1, "A|B|C|D|E|F|G"), (name, 2, line)], P.FEED_LINES)
+    found = scan_feed_with_drift(lines, list("ABCDEFG")).first()
+    assert [found[c] for c in "ABCDEFG"] == ['"h"i', '"a|b"c', "d|e", "", 'f"g', '"open', "j"]
