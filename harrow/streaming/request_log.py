@@ -2,18 +2,19 @@
 
 Two streaming queries read the landed envelopes:
 
-* the quarantine query appends every envelope that does not decode, with its
-  reason, through the file sink, so the log never stops on bad input;
-* the log query folds decoded messages with a streaming aggregation whose
-  state lives in the state store: per real key the first message by ``seq``
-  (the row) and the latest errors, and one group per unkeyed message. In
-  update mode each micro-batch emits only the groups it touched, and
-  ``foreachBatch`` writes them as that batch's own partition (overwritten if
-  the batch is replayed).
-
-The current log is the latest emitted version of every group. The fold is by
-``seq``, not by arrival, so batching, restarts and late messages do not change
-it; there is no watermark, so a message merges however late it is.
+* one sets aside, batch by batch, every envelope that does not decode, with its
+  reason, so the log never stops on bad input, and every message without a
+  real key, which merges with no other and is a row of the log as it is;
+* the other folds keyed messages with a streaming aggregation whose state lives
+  in the state store: per key the first message by ``seq`` (the row) and the
+  latest errors. In update mode each micro-batch emits only the keys it touched.
+
+Every batch writes its own partition (overwritten if the batch is replayed), and
+these are merged from time to time, so the number of files to read stays
+small. The current log is the latest emitted version of every key, and the
+unkeyed messages. The fold is by ``seq``, not by arrival, so batching, restarts
+and late messages do not change it; there is no watermark, so a message merges
+however late it is.
 """
 
 from __future__ import annotations
@@ -40,46 +41,62 @@ ENVELOPE_SCHEMA = T.StructType([
 ])
 
 
-def folded_stream(envelopes: DataFrame, now: dt.datetime = L.DEFAULT_NOW) -> DataFrame:
-    """The streaming fold of decoded messages: one group per real key or unkeyed message."""
-    fields = L.log_fields_with_defaults(L.decode_log_envelopes(envelopes), now)
-    return L.fold_messages(fields)
+def message_fields(envelopes: DataFrame, now: dt.datetime = L.DEFAULT_NOW) -> DataFrame:
+    """The log fields of all envelopes that decode."""
+    return L.log_fields_with_defaults(L.decode_log_envelopes(envelopes), now)
+
+
+def set_aside(spark: SparkSession, envelopes: DataFrame, batch_id: int, out_root: str, now: dt.datetime) -> None:
+    """Store one batch's undecodable envelopes, and its unkeyed messages as finished log rows."""
+    envelopes.persist()
+    unkeyed = L.fold_messages(message_fields(envelopes, now).where(~L.is_keyed(F.col("log_uuid"))))
+    for name, rows in (("quarantine", L.quarantine_bad_envelopes(envelopes)), ("unkeyed", unkeyed)):
+        batches.begin_span(spark, f"{out_root}/{name}", batch_id)
+        rows.write.mode("overwrite").parquet(batches.span_path(f"{out_root}/{name}", batch_id))
+    envelopes.unpersist()
+
+
+def add_updates(spark: SparkSession, updates: DataFrame, batch_id: int, out_root: str) -> None:
+    """Store the keys that one batch has changed."""
+    batches.begin_span(spark, f"{out_root}/updates", batch_id, latest_versions)
+    updates.write.mode("overwrite").parquet(batches.span_path(f"{out_root}/updates", batch_id))
+
+
+def latest_versions(updates: DataFrame) -> DataFrame:
+    """The last emitted version of every key."""
+    return updates.groupBy("log_uuid").agg(
+        F.max_by(F.struct("first", "last", "last_error"), "batch").alias("_v"), F.max("batch").alias("batch")
+    ).select("log_uuid", "_v.*", "batch")
 
 
 def stream_request_log(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
                        now: dt.datetime = L.DEFAULT_NOW, wait: bool = True) -> list[StreamingQuery]:
     """Run both queries over everything landed so far (and stop), resuming from ``checkpoint``."""
     envelopes = landed_stream(spark, landing, ENVELOPE_SCHEMA, max_files)
-    quarantine = (
-        L.quarantine_bad_envelopes(envelopes).writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
+    aside = (
+        envelopes.writeStream.foreachBatch(lambda df, batch_id: set_aside(spark, df, batch_id, out_root, now))
+        .option("checkpointLocation", f"{checkpoint}/aside")
         .trigger(availableNow=True)
-        .start(f"{out_root}/quarantine")
+        .start()
     )
+    keyed = message_fields(envelopes, now).where(L.is_keyed(F.col("log_uuid")))
     log = (
-        folded_stream(envelopes, now).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: batches.write_batch(df, f"{out_root}/updates", batch_id))
+        L.fold_messages(keyed).writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: add_updates(spark, df, batch_id, out_root))
         .option("checkpointLocation", f"{checkpoint}/log")
         .trigger(availableNow=True)
         .start()
     )
     if wait:
-        quarantine.awaitTermination()
+        aside.awaitTermination()
         log.awaitTermination()
-    return [quarantine, log]
+    return [aside, log]
 
 
 def current_state(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest emitted version of every group, across all batches written so far."""
-    updates = spark.read.parquet(f"{out_root}/updates")
-    group = F.struct(
-        F.when(L.is_keyed(F.col("log_uuid")), F.col("log_uuid")).alias("key"),
-        F.when(~L.is_keyed(F.col("log_uuid")), F.col("first.seq")).alias("seq"),
-    )
-    latest = updates.groupBy(group.alias("_group")).agg(
-        F.max_by(F.struct("log_uuid", "first", "last", "last_error"), F.col("batch")).alias("_v")
-    )
-    return latest.select("_v.*")
+    """The latest emitted version of every key, and every unkeyed message."""
+    keyed, unkeyed = (batches.read_spans(spark, f"{out_root}/{name}") for name in ("updates", "unkeyed"))
+    return latest_versions(keyed).drop("batch").unionByName(unkeyed.drop("batch"))
 
 
 def current_log(spark: SparkSession, out_root: str, keep_errors: bool = False) -> DataFrame:
@@ -89,4 +106,5 @@ def current_log(spark: SparkSession, out_root: str, keep_errors: bool = False) -
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame | None:
     """Every envelope set aside so far, with its reason."""
-    return batches.read_all(spark, f"{out_root}/quarantine")
+    found = batches.read_spans(spark, f"{out_root}/quarantine")
+    return None if found is None else found.drop("batch")

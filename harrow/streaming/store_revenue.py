@@ -49,13 +49,16 @@ LINE_BUCKETS = 64
 def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: str) -> None:
     """Add one micro-batch of landed lines: its change of the report, and the lines it adds or corrects."""
     landed = landed.select(*LINE_KEY, *COPY, F.pmod(F.xxhash64("receipt_id"), F.lit(LINE_BUCKETS)).alias("bucket"))
-    stored = batches.read_before(spark, f"{out_root}/lines", batch_id)
+    batches.begin_span(spark, f"{out_root}/lines", batch_id, first_copies, ("bucket",))
+    batches.begin_span(spark, f"{out_root}/deltas", batch_id, lambda deltas: sum_contributions(deltas).withColumn(
+        "batch", F.lit(batch_id - 1)))
+    stored = batches.read_spans(spark, f"{out_root}/lines", batch_id)
     if stored is None:
         stored = spark.createDataFrame([], landed.schema)
     # At most one value for each bucket; the batch's receipts lie in no other.
     buckets = [r[0] for r in landed.select("bucket").distinct().collect()]
     known = stored.where(F.col("bucket").isin(buckets)).join(
-        landed.select("receipt_id").distinct(), "receipt_id", "left_semi")
+        landed.select("receipt_id").distinct(), "receipt_id", "left_semi").select(*landed.columns)
     copies = known.withColumn("new", F.lit(False)).unionByName(landed.withColumn("new", F.lit(True)))
     first = copies.groupBy(*LINE_KEY, "bucket").agg(
         F.min(F.struct(*COPY, "new")).alias("first"),
@@ -64,13 +67,20 @@ def add_batch(spark: SparkSession, landed: DataFrame, batch_id: int, out_root: s
     counts = [store_revenue_by_day(silver_receipt_lines(first.where(f"{copy} is not null").select(
         *LINE_KEY, f"{copy}.*"))) for copy in ("first", "counted")]
     taken = counts[1].select(*GROUP, *[(-F.col(c)).alias(c) for c in MEASURES])
-    batches.write_batch(sum_contributions(counts[0].unionByName(taken)), f"{out_root}/deltas", batch_id)
+    sum_contributions(counts[0].unionByName(taken)).write.mode("overwrite").parquet(
+        batches.span_path(f"{out_root}/deltas", batch_id))
     first.where("first.new").select(*LINE_KEY, "first.*", "bucket").drop("new").repartitionByRange(
         "bucket", "receipt_id").write.mode("overwrite").partitionBy("bucket").parquet(
-        batches.batch_path(f"{out_root}/lines", batch_id))
+        batches.span_path(f"{out_root}/lines", batch_id))
     first.unpersist()
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The copy of each stored line that counts."""
+    return lines.groupBy(*LINE_KEY, "bucket").agg(F.min(F.struct(*COPY, "batch")).alias("first")).select(
+        *LINE_KEY, "first.*", "bucket")
+
+
 def stream_store_revenue(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
                          wait: bool = True) -> StreamingQuery:
     """Run the stream over everything landed so far (and stop), resuming from ``checkpoint``."""
@@ -88,7 +98,7 @@ def stream_store_revenue(spark: SparkSession, landing: str, out_root: str, check
 
 def current_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     """The daily store report: the sum of all changes. Corrections can leave a store and day without lines."""
-    deltas = batches.read_all(spark, f"{out_root}/deltas")
+    deltas = batches.read_spans(spark, f"{out_root}/deltas")
     if deltas is None:
         raise ValueError("no batch has been added yet")
     return sum_contributions(deltas).where("line_count > 0")

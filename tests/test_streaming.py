@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from harrow.plans import estimator as E
 from harrow.plans import request_log as L
 from harrow.plans import retail as R
-from harrow.streaming import bronze, prospects, request_log, store_revenue
+from harrow.streaming import batches, bronze, prospects, request_log, store_revenue
 
 
 def land(df, col, landing, parts):
@@ -36,7 +36,8 @@ def test_bronze_lands_each_file_once_across_restarts(spark, data_dir, scratch):
     assert rows(bronze.read_bronze(spark, target, table.columns)) == rows(table)
 
 
-def test_request_log_stream_equals_batch(spark, data_dir, scratch):
+def test_request_log_stream_equals_batch(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "SPAN", 3)
     root = os.path.join(data_dir, "sf0.01")
     table = spark.read.parquet(f"{root}/log_envelopes.parquet")
     expected = rows(L.request_log_snapshot_job(spark, root))
@@ -54,7 +55,8 @@ def test_request_log_stream_equals_batch(spark, data_dir, scratch):
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
-def test_store_revenue_stream_equals_batch(spark, data_dir, scratch, newest_first):
+def test_store_revenue_stream_equals_batch(spark, data_dir, scratch, monkeypatch, newest_first):
+    monkeypatch.setattr(batches, "SPAN", 2)
     root = os.path.join(data_dir, "odd")
     table = spark.read.parquet(f"{root}/receipt_lines.parquet")
     expected = rows(R.store_revenue_by_day(R.silver_receipt_lines(table)))
@@ -67,7 +69,10 @@ def test_store_revenue_stream_equals_batch(spark, data_dir, scratch, newest_firs
     assert rows(store_revenue.current_revenue(spark, f"{scratch}/out")) == expected
 
 
-def test_an_earlier_copy_replaces_the_counted_one(spark, scratch):
+@pytest.mark.parametrize("span", [1, 64])
+def test_an_earlier_copy_replaces_the_counted_one(spark, scratch, monkeypatch, span):
+    monkeypatch.setattr(batches, "SPAN", span)
+
     # Made-up sales for the test: the copy landed first names another store, day and quantity.
     def sale(receipt, line, store, quantity, day, landed):
         return (receipt, line, store, "P", None, quantity, Decimal("2.00"), Decimal("0.00"), dt.datetime(2026, 1, day), "f",
