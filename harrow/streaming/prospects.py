@@ -63,7 +63,8 @@ def metadata_from_state(state: DataFrame, now: dt.datetime) -> DataFrame:
 def answer_batch(spark: SparkSession, requests: DataFrame, batch_id: int, out_root: str, now: dt.datetime,
                  bucket: str) -> None:
     """Answer one micro-batch of requests; every output is this batch's own partition."""
-    requests = requests.where(F.col("function_name") == E.ESTIMATE_FUNCTION).persist()
+    # Parsed and checked once for all of the batch's outputs.
+    requests = E.parsed_requests(requests.where(F.col("function_name") == E.ESTIMATE_FUNCTION)).persist()
     counts = spark.read.parquet(f"{out_root}/pool_counts")
     rows = E.estimate_rows(E.explode_order_segments(requests), counts, now)
     batches.write_batch(rows, f"{out_root}/estimates", batch_id)
