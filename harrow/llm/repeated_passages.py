@@ -271,9 +271,11 @@ def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 6 << 20
         texts, "shard long, n long, size long, packed binary").groupBy("shard").applyInArrow(
         _resolve, "piece long, owner long, first int, last int"), "passage_owners")
     held = rows.mapInArrow(places, "piece long, row long, doc_id long, start int")
-    return held.join(owned, "piece").where("owner < doc_id").groupBy("row").agg(F.collect_list(F.struct(
+    spans = written(held.join(owned, "piece").where("owner < doc_id").groupBy("row").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
-    ).alias("spans"))
+    ).alias("spans")), "passage_spans")
+    shared.destroy()
+    return spans
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ a fixed number of bytes of memory per byte of text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,15 +52,19 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return everything[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-_powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
+# Bytes hashed at once. The tables of powers for such a block are kept; a longer span gets its own.
+HASH_BYTES = 1 << 20
 
 
-def _power_table(kind: str, size: int) -> np.ndarray:
-    if len(_powers[kind]) < size:
-        steps = np.full(max(size, 2 * len(_powers[kind])), RADIX if kind == "up" else RADIX_INVERSE, dtype=np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[kind][:size]
+@lru_cache(maxsize=2)
+def _kept_powers(factor: int) -> np.ndarray:
+    return _powers(factor, 2 * HASH_BYTES)
+
+
+def _powers(factor: int, size: int) -> np.ndarray:
+    steps = np.full(size, factor, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -86,10 +91,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table("up", len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table("down", len(data) + 1)[starts])
+    """A 64-bit hash of the bytes of each span (in order of start), equal for equal bytes wherever they stand."""
+    found = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(starts, begin + HASH_BYTES))
+        low, high = starts[first:last] - begin, ends[first:last] - begin
+        size = int(high.max())
+        up, down = (_kept_powers(f) if size < 2 * HASH_BYTES else _powers(f, size + 1) for f in (RADIX, RADIX_INVERSE))
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum((data[begin:begin + size].astype(np.uint64) + np.uint64(1)) * up[:size], out=sums[1:])
+        found[first:last] = mix((sums[high] - sums[low]) * down[low])
+        first = last
+    return found
 
 
 def row_bounds(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -96,7 +96,10 @@ class CountTree:
         """Puts ``text`` in place of the characters from ``start`` to ``end``."""
         total = int(self.sums[1, 0])
         # The piece before an edit can grow into it, so the character before counts as touched; so does the one after.
+        # How a run of spaces is cut depends on what follows it, so the edit reaches back to where the run begins.
         first, before = self.leaf_at(max(start - 1, 0))
+        while before and self.texts[first][:start - before].isspace():
+            first, before = self.leaf_at(before - 1)
         last = self.leaf_at(min(end, max(total - 1, 0)))[0]
         old = "".join(self.texts[first:last + 1])
         new = old[:start - before] + text + old[end - before:]

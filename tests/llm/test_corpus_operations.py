@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from harrow.llm import (
     line_cleaning, near_duplicates, piece_encoding, quality_model, repeated_passages, sharding, source_mixing,
-    token_counts, toxicity, vector_search,
+    text_arrays, token_counts, toxicity, vector_search,
 )
 
 RANDOM = random.Random(4)
@@ -191,6 +192,42 @@ def test_token_counts_follow_edits():
             assert tree.tokens == len(counts.encoding.encode_ordinary(text))
 
 
+def test_edits_behind_a_run_of_spaces():
+    # How the run is cut depends on the word behind it, wherever the tree's leaves end.
+    counts = token_counts.PieceCounts(token_counts.read_ranks())
+    for run in ("\n\n\n\n", "   ", " \n \n\n ", "\n" * 200):
+        for pieces in range(55, 70):
+            text = "a" + " a" * (pieces - 1) + run
+            tree = token_counts.CountTree(text + "word", counts)
+            tree.replace(len(text), len(text) + 4, "")
+            assert tree.tokens == len(counts.encoding.encode_ordinary(text))
+
+
+def test_hashes_do_not_depend_on_blocks(monkeypatch):
+    data = np.frombuffer(prose(500).encode(), np.uint8)
+    starts, ends = np.arange(0, 2000, 7), np.arange(0, 2000, 7) + np.arange(286) % 40
+    whole = text_arrays.span_hashes(data, starts, ends)
+    monkeypatch.setattr(text_arrays, "HASH_BYTES", 16)
+    text_arrays._kept_powers.cache_clear()
+    assert (text_arrays.span_hashes(data, starts, ends) == whole).all()
+    text_arrays._kept_powers.cache_clear()
+
+
+def test_pipeline(spark, tmp_path):
+    texts = ["\n".join(prose(12).capitalize() + "." for _ in range(20)) for _ in range(4)]
+    shared = prose(60)
+    rows = [(1, texts[0]), (2, texts[0]), (3, texts[0].replace(texts[0].split()[100], "changed")),
+            (4, f"{texts[1]}\n{shared}."), (5, f"{texts[2]}\n{shared}."), (6, texts[3]), (7, None), (8, "too short"),
+            (9, "again and " * 200)]
+    spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows],
+                          "doc_id long, text string, lang string, source string, n_chars int").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+    assert set(found) == {1, 4, 5, 6}
+    assert shared in found[4]["text"] and shared not in found[5]["text"]
+    assert all(row["restored"] and row["piece_ids"] for row in found.values())
+
+
 def test_vector_search_finds_the_nearest(spark):
     draw = np.random.default_rng(2)
     vectors = draw.standard_normal((400, 16))
