@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from harrow.llm.components import connected_components
 from harrow.llm.storage import written
@@ -189,7 +190,7 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
 
 
 def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a, b`` of texts with different ``root`` that may reach a similarity of ``least``."""
+    """All pairs ``a, b`` of texts that may reach a similarity of ``least``, with their different roots ``one, two``."""
     rare = written(rarest_shingles(texts, least), "rare_shingles")
     # Texts of the largest group of a shingle need no comparison with each other, so only the others look for partners.
     shared = rare.groupBy("shingle").agg(
@@ -202,22 +203,49 @@ def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
     enough = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= (
         F.lit(least / (1 + least)) * (F.col("size") + F.col("other_size")) - 1e-6)
     return rare.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough).select(
-        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"),
+        F.least("root", "other_root").alias("one"), F.greatest("root", "other_root").alias("two")).distinct()
+
+
+def links_between_groups(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` that join all groups (``one, two``) of which some pair is similar enough.
+
+    One such pair joins two groups, so a few pairs are aligned first. Only
+    groups that are still apart then go on to more of their pairs, in the end to all.
+    """
+    found = None
+    for tries in (1, 8, 64, None):
+        place = F.row_number().over(Window.partitionBy("one", "two").orderBy(F.xxhash64("a", "b")))
+        tested = pairs if tries is None else written(pairs.withColumn("place", place).where(F.col("place") <= tries), "tested")
+        links = written(verified(tested, sketched, least), "similar")
+        found = links if found is None else found.unionByName(links)
+        if tries is None:
+            break
+        merged = connected_components(links.join(tested, ["a", "b"]).select(F.col("one").alias("a"), F.col("two").alias("b")))
+        rest = pairs.join(tested, ["a", "b"], "left_anti")
+        for side in ("one", "two"):
+            rest = rest.join(merged.withColumnsRenamed({"node": side}), side, "left").withColumn(
+                side, F.coalesce("root", side)).drop("root")
+        pairs = written(rest.where("one != two").select(
+            "a", "b", F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")), "candidates")
+        if pairs.isEmpty():
+            break
+    return found
 
 
 def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
     """``node, root`` for the texts (columns ``node``, ``text``) that are linked to another one, directly or not.
 
-    Texts that share a sketch are compared with two of them, picked anew for
-    every table, so a large group costs two comparisons for each text and
-    table. That links most of a group. Where a sketch still holds texts of
-    several groups, these are compared with all texts of other groups that
-    have a rare shingle in common with them, so no near copy is left out.
+    Texts that share a sketch are compared with two of them. That links most
+    of a group. Where a sketch still holds texts of
+    several groups, texts of different groups that have a rare shingle in common
+    are compared until the groups are joined, so no near copy is left out.
     """
     sketched = written(texts.select("node", "text").mapInArrow(
         _sketched, "node long, sketches array<long>, shingles binary"), "sketches")
     entries = sketched.select("node", F.posexplode("sketches").alias("table", "sketch"))
-    drawn = F.struct(F.xxhash64("node", "table").alias("draw"), "node")
+    # One order for all tables, so that the same texts meet the same two everywhere and are aligned once.
+    drawn = F.struct(F.xxhash64("node").alias("draw"), "node")
     centres = entries.groupBy("table", "sketch").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where(
         "low.node != high.node").select("table", "sketch", F.explode(F.array("low.node", "high.node")).alias("centre"))
     pair = (F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
@@ -233,7 +261,7 @@ def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
         1, ["weight"]).join(sketched.select("node", "shingles"), "node")
     fresh = written(pairs_between_groups(written(rest, "mixed_texts"), least).join(tried, ["a", "b"], "left_anti"),
                     "candidates")
-    return connected_components(links.union(written(verified(fresh, sketched, least), "similar")))
+    return connected_components(links.union(links_between_groups(fresh, sketched, least)))
 
 
 def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:

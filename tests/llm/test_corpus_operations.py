@@ -256,3 +256,24 @@ def test_classifiers_without_labels(spark, documents, no_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_model.score_quality(documents, labels).count() == len(ROWS)
     assert toxicity.score_toxicity(no_documents, labels).count() == 0
+
+
+def test_no_similar_pair_ends_in_two_classes(spark):
+    # Families of a common template: many texts share sketches, and some are similar through others only.
+    base = prose(60).split()
+    texts = set()
+    for family in range(4):
+        start = base[:40] + prose(20).split()
+        for _ in range(40):
+            text = start.copy()
+            for place in RANDOM.sample(range(60), RANDOM.randint(0, 3)):
+                text[place] = RANDOM.choice(VOCABULARY)
+            texts.add(" ".join(text))
+    texts = sorted(texts)
+    rows = near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r["doc_id"]: r["class_id"] for r in rows.collect()}
+    sequences = [near_duplicates.labelled_shingles(near_duplicates.pa.array([t]))[0] for t in texts]
+    for i, one in enumerate(sequences):
+        for j in range(i):
+            if near_duplicates.aligned_share(one, sequences[j], 0.8) >= 0.8:
+                assert found[i] == found[j], (i, j)
