@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,6 +26,8 @@ from harrow.session import read_table
 
 SHINGLE_WORDS = 5
 TABLES = 12
+# How often groups first meet the largest one that they share a rare shingle with, before all that are apart are compared.
+TURNS = 3
 # Shingles are counted by ranges of their 32-bit hashes, to tell rare ones from common ones.
 LOAD_RANGES = 1 << 20
 LOAD_WIDTH = (1 << 32) // LOAD_RANGES
@@ -189,9 +191,36 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
         listed, "node long, root long, weight long, shingle long, place int, size int")
 
 
-def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
+def regrouped(rows: DataFrame, merged: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the groups in ``column`` renamed as ``merged`` (``node, root``) has them."""
+    return rows.join(merged.select(F.col("node").alias(column), F.col("root").alias("_root")), column, "left").withColumn(
+        column, F.coalesce("_root", column)).drop("_root")
+
+
+def may_reach(least: float, *sides: str) -> Column:
+    """From the first common shingle on, the shorter rest bounds what two texts can have in common."""
+    one, two = sides
+    return F.least(F.col(f"{one}size") - F.col(f"{one}place"), F.col(f"{two}size") - F.col(f"{two}place")) >= (
+        F.lit(least / (1 + least)) * (F.col(f"{one}size") + F.col(f"{two}size")) - 1e-6)
+
+
+def pairs_with_largest_group(rare: DataFrame, least: float, turn: int) -> DataFrame:
+    """Pairs ``a, b`` between the largest group of each rare shingle and the others, with their groups ``one, two``.
+
+    One text stands for its group, another one in each turn, so there are no
+    more pairs than groups at a shingle.
+    """
+    drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "place", "size")
+    chosen = rare.groupBy("shingle", "root").agg(F.min(drawn).alias("text"), F.max("weight").alias("weight"))
+    largest = chosen.groupBy("shingle").agg(F.max(F.struct("weight", "root", "text")).alias("best"))
+    met = chosen.join(largest, "shingle").where((F.col("root") != F.col("best.root")) & may_reach(least, "text.", "best.text."))
+    return met.groupBy(F.least("root", "best.root").alias("one"), F.greatest("root", "best.root").alias("two")).agg(
+        F.min(F.struct(F.least("text.node", "best.text.node").alias("a"), F.greatest("text.node", "best.text.node").alias("b"))
+              ).alias("pair")).select("pair.*", "one", "two")
+
+
+def pairs_between_groups(rare: DataFrame, least: float) -> DataFrame:
     """All pairs ``a, b`` of texts that may reach a similarity of ``least``, with their different roots ``one, two``."""
-    rare = written(rarest_shingles(texts, least), "rare_shingles")
     # Texts of the largest group of a shingle need no comparison with each other, so only the others look for partners.
     shared = rare.groupBy("shingle").agg(
         F.max(F.struct("weight", "root")).alias("best"), F.min("root").alias("one"), F.max("root").alias("two")).where(
@@ -199,10 +228,8 @@ def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
     rare = written(rare.join(shared, "shingle").drop("weight"), "rare_shingles")
     others = rare.where("root != best").select(
         "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "place", "size")))
-    # From the first common shingle on, the shorter rest bounds what the texts can have in common.
-    enough = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= (
-        F.lit(least / (1 + least)) * (F.col("size") + F.col("other_size")) - 1e-6)
-    return rare.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough).select(
+    return rare.join(others, "shingle").where(
+        (F.col("root") != F.col("other_root")) & may_reach(least, "", "other_")).select(
         F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"),
         F.least("root", "other_root").alias("one"), F.greatest("root", "other_root").alias("two")).distinct()
 
@@ -222,10 +249,7 @@ def links_between_groups(pairs: DataFrame, sketched: DataFrame, least: float) ->
         if tries is None:
             break
         merged = connected_components(links.join(tested, ["a", "b"]).select(F.col("one").alias("a"), F.col("two").alias("b")))
-        rest = pairs.join(tested, ["a", "b"], "left_anti")
-        for side in ("one", "two"):
-            rest = rest.join(merged.withColumnsRenamed({"node": side}), side, "left").withColumn(
-                side, F.coalesce("root", side)).drop("root")
+        rest = regrouped(regrouped(pairs.join(tested, ["a", "b"], "left_anti"), merged, "one"), merged, "two")
         pairs = written(rest.where("one != two").select(
             "a", "b", F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")), "candidates")
         if pairs.isEmpty():
@@ -259,8 +283,16 @@ def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
     weights = groups.groupBy("root").agg(F.count("*").alias("weight"))
     rest = entries.join(mixed, ["table", "sketch"]).select("node", "root").distinct().join(weights, "root", "left").fillna(
         1, ["weight"]).join(sketched.select("node", "shingles"), "node")
-    fresh = written(pairs_between_groups(written(rest, "mixed_texts"), least).join(tried, ["a", "b"], "left_anti"),
-                    "candidates")
+    rare = written(rarest_shingles(written(rest, "mixed_texts"), least), "rare_shingles")
+    for turn in range(TURNS):
+        pairs = written(pairs_with_largest_group(rare, least, turn), "candidates")
+        found = written(verified(pairs, sketched, least), "similar")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        merged = connected_components(found.join(pairs, ["a", "b"]).select(F.col("one").alias("a"), F.col("two").alias("b")))
+        rare = written(regrouped(rare, merged, "root"), "rare_shingles")
+    fresh = written(pairs_between_groups(rare, least).join(tried, ["a", "b"], "left_anti"), "candidates")
     return connected_components(links.union(links_between_groups(fresh, sketched, least)))
 
 
