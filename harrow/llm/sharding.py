@@ -1,17 +1,19 @@
 """Sharding by balanced label propagation: copies of a text meet in one shard, and shards stay even.
 
 Documents with equal texts are linked. Each starts in a shard picked by a hash
-of its id; linked documents then move as a group to the shard that holds most of
-them or, if that one is full, to another with room, until every group has its
-place. Only a group that fits no shard as a whole is cut, into as few parts as
-possible. Documents without links then fill the shards so that their counts
-differ by at most one. All steps are DataFrame operations on a few numbers per
-document, save for the largest groups, whose sizes are compared one by one.
+of its id. Round by round, linked documents move to the shard where most of
+their neighbours are, as far as the shards' quotas allow, until no link between
+shards is left that a move could mend. Only a group that fits no shard as a
+whole is cut, into as few parts as possible. Documents without links then fill
+the shards so that their counts differ by at most one. All steps are DataFrame
+operations on a few numbers per document.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
+import json
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,44 +55,63 @@ def place_groups(groups: list[tuple[str, int, int]], room: list[int]) -> list[tu
     return placed
 
 
-def move_round(groups: DataFrame, room: list[int], turn: int, cells: int = 1024) -> tuple[DataFrame, DataFrame]:
-    """One round over small (key, label, n) groups: those that got a ``shard``, and the rest.
+def place_large(large: DataFrame, room: list[int]) -> DataFrame:
+    """``key, shard, n`` for the few groups that are large against the room left."""
+    placed = place_groups([(r["key"], r["seats"][0], r["n"]) for r in large.select("key", "seats", "n").collect()], room)
+    listed = F.from_json(F.lit(json.dumps(placed)), "array<array<string>>")
+    return large.sparkSession.range(1).select(F.explode(listed).alias("x")).select(
+        F.col("x")[0].alias("key"), F.col("x")[1].cast("int").alias("shard"), F.col("x")[2].cast("long").alias("n"))
+
+
+def propagate(groups: DataFrame, room: list[int], turn: int, cells: int = 1024) -> tuple[DataFrame, DataFrame, int]:
+    """One round of moves: the groups that a shard took in, the others and how many these are.
 
-    Groups ask for the shard of their label first, later for one drawn by the
-    room left. Each shard takes whole cells of groups while they fit.
+    Copies follow each other to the shard that holds most of them, in the next
+    round to the second of their shards and so on, then to any other, drawn by
+    the room left. A shard that lacks room for a group is not asked. Each
+    shard takes whole cells of groups while its quota lasts.
     """
-    ends = [sum(room[:s + 1]) for s in range(len(room))]
-    draw = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(ends[-1]))
-    drawn = F.size(F.filter(F.array(*[F.lit(end).cast("long") for end in ends]), lambda end: end <= draw))
-    wishes = groups.withColumn("shard", F.col("label") if turn == 0 else drawn).withColumn(
+    def drawn(s: Column) -> Column:
+        even = (F.pmod(F.xxhash64(F.col("key"), F.lit(turn), s["shard"]), F.lit(1 << 30)) + 0.5) / (1 << 30)
+        return F.when(s["room"] >= F.col("n"), F.struct((F.log(even) / s["room"]).alias("score"), s["shard"].alias("shard")))
+
+    shards = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(free).cast("long").alias("room")) for s, free in enumerate(room)])
+    seat = F.get("seats", F.lit(turn))
+    asks = groups.withColumn("shard", F.coalesce(
+        F.when(pick(room, seat) >= F.col("n"), seat), F.array_max(F.transform(shards, drawn))["shard"])).withColumn(
         "cell", F.pmod(F.xxhash64("key", F.lit(-1 - turn)), F.lit(cells)))
-    taken, closed = [0] * len(room), set()
-    for row in sorted(wishes.groupBy("shard", "cell").agg(F.sum("n").alias("n")).collect()):
-        if row["shard"] in closed or row["n"] > room[row["shard"]]:
-            closed.add(row["shard"])
-        else:
+    upto = F.sum("asked").over(Window.partitionBy("shard").orderBy("cell"))
+    # At most ``cells`` rows per shard, whatever the number of groups.
+    quotas = asks.groupBy("shard", "cell").agg(F.sum("n").alias("asked")).where(
+        "shard is not null").withColumn("taken", upto <= pick(room, F.col("shard"))).select("shard", "cell", "taken")
+    moved = written(asks.join(F.broadcast(quotas), ["shard", "cell"], "left").select(
+        "key", "seats", "n", "shard", F.coalesce("taken", F.lit(False)).alias("taken")), "shard_moves")
+    left = 0
+    for row in moved.groupBy("taken", "shard").agg(F.sum("n").alias("n"), F.count("*").alias("groups")).collect():
+        if row["taken"]:
             room[row["shard"]] -= row["n"]
-            taken[row["shard"]] = row["cell"] + 1
-    fits = F.col("cell") < pick(taken, F.col("shard"))
-    rest = written(wishes.where(~fits).select("key", "label", "n"), "shard_groups")
-    return wishes.where(fits).select("key", "shard", "n"), rest
+        else:
+            left += row["groups"]
+    return moved.where("taken").select("key", "shard", "n"), moved.where("not taken").select("key", "seats", "n"), left
 
 
-def place_linked(groups: DataFrame, room: list[int], listed: int) -> DataFrame:
-    """``key, shard, n`` for all (key, label, n) groups; at most ``listed`` are compared one by one at a time."""
-    def one_by_one(some: DataFrame) -> DataFrame:
-        placed = place_groups([(r["key"], r["label"], r["n"]) for r in some.collect()], room)
-        columns = zip(*placed, strict=True) if placed else ([], [], [])
-        table = pa.table(dict(zip(("key", "shard", "n"), map(list, columns), strict=True)),
-                         pa.schema([("key", pa.string()), ("shard", pa.int32()), ("n", pa.int64())]))
-        return some.sparkSession.createDataFrame(table)
+def place_linked(groups: DataFrame, room: list[int], fineness: int) -> DataFrame:
+    """``key, shard, n`` for all (key, seats, n) groups, by rounds of moves until each has its place.
 
-    large = F.col("n") * listed > sum(room)
-    placed, rest, turn = one_by_one(groups.where(large)), groups.where(~large), 0
-    while rest.count() > listed:
-        moved, rest = move_round(rest, room, turn)
-        placed, turn = placed.union(moved), turn + 1
-    return placed.union(one_by_one(rest))
+    Before each round, the groups larger than a ``fineness``-th of the largest
+    room are placed one by one, so that small ones do not split the room that
+    these need. All groups fit the room together, hence fewer than
+    ``fineness`` times the number of shards are that large.
+    """
+    placed, left, turn = [], groups.count(), 0
+    while left:
+        large = F.col("n") * fineness > max(room)
+        placed.append(place_large(groups.where(large), room))
+        moved, groups, left = propagate(groups.where(~large), room, turn)
+        placed.append(moved)
+        turn += 1
+    none = groups.select("key", F.lit(0).alias("shard"), "n").limit(0)
+    return reduce(DataFrame.union, placed, none)
 
 
 def settle_linked(rows: DataFrame, chunks: DataFrame, parts: int) -> DataFrame:
@@ -112,7 +133,7 @@ def pick(values: list[int], at: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), at.cast("int") + 1)
 
 
-def shard_documents(documents: DataFrame, shards: int = 8, listed: int = 8192,
+def shard_documents(documents: DataFrame, shards: int = 8, fineness: int = 64,
                     part_rows: int = 50_000) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row.
 
@@ -128,11 +149,12 @@ def shard_documents(documents: DataFrame, shards: int = 8, listed: int = 8192,
     parts = 1 + total // part_rows
     started = rows.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")).agg(
         F.count("*").alias("n"))
+    # A text's shards, that with most of its copies first; ties are drawn.
+    seat = F.struct((-F.col("n")).alias("fewest"), F.xxhash64("key", "shard").alias("draw"), "shard")
     groups = written(started.groupBy("key").agg(
-        (-F.max(F.struct("n", (-F.col("shard")).alias("first")))["first"]).alias("label"), F.sum("n").alias("n"))
-        .where("n > 1"), "shard_groups")
+        F.array_sort(F.collect_list(seat))["shard"].alias("seats"), F.sum("n").alias("n")).where("n > 1"), "shard_groups")
     target = [total // shards + (s < total % shards) for s in range(shards)]
-    chunks = written(place_linked(groups, list(target), listed), "shard_chunks")
+    chunks = written(place_linked(groups, list(target), fineness), "shard_chunks")
 
     settled = settle_linked(rows, chunks, parts).withColumn("wish", F.coalesce("wish", F.lit(-1)))
     settled = written(numbered(settled, "wish", parts, ["doc_id", "size", "text_crc32"]), "shard_numbers")

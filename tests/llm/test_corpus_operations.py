@@ -138,11 +138,11 @@ def test_sentences_with_page_phrases_stay(spark):
     assert line_cleaning.line_quality(documents).first()["line_quality"]["clean_text"] == "\n".join(kept)
 
 
-@pytest.mark.parametrize("listed", [8192, 20])
-def test_shards_cut_only_groups_larger_than_a_shard(spark, listed):
+@pytest.mark.parametrize("fineness", [64, 1])
+def test_shards_cut_only_groups_larger_than_a_shard(spark, fineness):
     texts = ["hot"] * 1000 + [f"pair {i // 2}" for i in range(1600)] + [f"single {i}" for i in range(400)]
     rows = sharding.shard_documents(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), listed=listed).collect()
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), fineness=fineness).collect()
     places = {}
     for row in rows:
         places.setdefault(texts[row["doc_id"]], set()).add(row["shard"])
