@@ -56,6 +56,20 @@ def log_count_ratios(labels: np.ndarray, starts: np.ndarray, features: np.ndarra
     return np.log(good / good.sum()) - np.log(poor / poor.sum())
 
 
+def scale_by_class(labels: np.ndarray, starts: np.ndarray, features: np.ndarray, rows: np.ndarray,
+                   smoothing: float) -> tuple[np.ndarray, float, np.ndarray]:
+    """Class ratios learned from ``rows``, what is added to squared lengths, and the scaled value of every entry."""
+    counts = np.diff(starts)
+    learned = np.isin(np.arange(len(labels)), rows)
+    ratios = log_count_ratios(labels[learned], np.append(0, np.cumsum(counts[learned])),
+                              features[np.repeat(learned, counts)], smoothing)
+    scaled = ratios[features]
+    squares = np.bincount(np.repeat(np.arange(len(labels)), counts), scaled**2, len(labels))
+    # Added to every squared length, so that a text with few features stays near the usual score.
+    least = float(np.median(squares[learned])) / 4 + 1e-9
+    return ratios, least, scaled / np.repeat(np.sqrt(squares + least), counts)
+
+
 def fit_hinge(labels: np.ndarray, starts: np.ndarray, features: np.ndarray, values: np.ndarray, rows: np.ndarray,
               cost: float, passes: int) -> np.ndarray:
     """Weights that minimise the squared hinge loss over ``rows``, one dual variable at a time."""
@@ -94,19 +108,17 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, label: str = "q
     if min(y.sum(), len(y) - y.sum()) < folds:
         share = float((y.sum() + 1) / (len(y) + 2))
         return lambda texts: np.full(len(texts), share)
-    ratios = log_count_ratios(y, starts, features, smoothing)
-    scaled = ratios[features]
-    squares = np.add.reduceat(np.append(scaled**2, 0.0), starts[:-1]) * (np.diff(starts) > 0)
-    # Added to every squared length, so that a text with few features stays near the usual score.
-    least = float(np.median(squares)) / 4 + 1e-9
-    scaled = scaled / np.repeat(np.sqrt(squares + least), np.diff(starts))
+    ratios, least, scaled = scale_by_class(y, starts, features, np.arange(len(y)), smoothing)
     fold = np.random.default_rng(3).permutation(len(y)) % folds
     margins = np.zeros(len(y))
     for k in range(folds):
-        part = fit_hinge(y, starts, features, scaled, np.flatnonzero(fold != k), cost, passes)
+        # Neither the ratios nor the weights of this fit have seen the texts left out.
+        rest = np.flatnonzero(fold != k)
+        _, _, values = scale_by_class(y, starts, features, rest, smoothing)
+        part = fit_hinge(y, starts, features, values, rest, cost, passes)
         for i in np.flatnonzero(fold == k):
             span = slice(starts[i], starts[i + 1])
-            margins[i] = part[features[span]] @ scaled[span] + part[-1]
+            margins[i] = part[features[span]] @ values[span] + part[-1]
     slope, offset = fit_calibration(margins, y)
     weights = fit_hinge(y, starts, features, scaled, np.arange(len(y)), cost, passes)
     bias, scale = float(weights[-1]), ratios.astype(np.float32)
