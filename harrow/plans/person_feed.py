@@ -23,10 +23,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from harrow.functions.dates import SENTINEL_DATE, date_or_sentinel
 from harrow.functions.text import assemble_phone, blank_if_null, display_name, grade_code, loose_key, trimmed_or_blank
@@ -489,18 +491,28 @@ def _stop_if(fail_after: str | None, step: str) -> None:
         raise LoadFailed(f"load stopped after step {step}")
 
 
-def loads_per_person(clean: DataFrame) -> DataFrame:
-    """Per loose business key, its ``loads``: (day, values) in order of day, then of the tracked values.
+def values_per_load(clean: DataFrame) -> DataFrame:
+    """The distinct tracked ``values`` of each loose business key and ``day``.
 
-    Rows of a day whose tracked values are loosely equal count once, by the
-    greatest, which is the one an update would take.
+    Loosely equal ones count once, by the greatest, which is the one an update
+    would take.
     """
     loose = [(loose_key(F.col(c)) if c != "DateofBirth" else F.col(c)).alias(f"_v_{c}") for c in TRACKED]
-    values = F.struct(*TRACKED)
-    once = clean.select("SycleExportDate", *_person_key(), values.alias("values"), *loose).groupBy(
-        *KEY_NAMES, "SycleExportDate", *[f"_v_{c}" for c in TRACKED]).agg(F.max("values").alias("values"))
-    return once.groupBy(*KEY_NAMES).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("SycleExportDate").alias("day"), "values"))).alias("loads"))
+    return clean.select(F.col("SycleExportDate").alias("day"), *_person_key(), F.struct(*TRACKED).alias("values"), *loose).groupBy(
+        *KEY_NAMES, "day", *[f"_v_{c}" for c in TRACKED]).agg(F.max("values").alias("values")).select(*KEY_NAMES, "day", "values")
+
+
+def loads_per_person(values: DataFrame, listed: int) -> DataFrame:
+    """Per loose business key, its ``loads``: the ``listed`` greatest values of each day, in ascending order.
+
+    Where a day has more, the next one follows with ``more`` set. Spark cuts
+    each day down before the shuffle, so a key with very many values is no
+    larger here than any other.
+    """
+    greatest = Window.partitionBy(*KEY_NAMES, "day").orderBy(F.desc("values"))
+    ranked = values.withColumn("place", F.row_number().over(greatest)).where(F.col("place") <= listed + 1)
+    load = F.struct("day", "values", (F.col("place") > listed).alias("more"))
+    return ranked.groupBy(*KEY_NAMES).agg(F.array_sort(F.collect_list(load)).alias("loads"))
 
 
 KEY_NAMES = [f"_k_{c}" for c in BUSINESS_KEY]
@@ -520,7 +532,7 @@ def replayed_versions(first_day: Column, loads: Column) -> Column:
     """The tracked values of a row after each load that changed it, from its own values on.
 
     ``loads`` come from ``loads_per_person``; those up to ``first_day`` (NULL:
-    none) are skipped. A load's row wins if it is the greatest of those that
+    none) and those that only mark that a day has more are skipped. A load's row wins if it is the greatest of those that
     differ from the values before that load.
     """
     version = "array<struct<day:date,values:struct<" + ",".join(
@@ -533,27 +545,70 @@ def replayed_versions(first_day: Column, loads: Column) -> Column:
         differs = F.array_contains(F.array(*tracked_differences(F.element_at(kept, -1)["values"], load["values"])), True)
         return F.when(differs, F.concat(kept, F.array(load))).otherwise(versions)
 
-    later = F.filter(loads, lambda load: first_day.isNull() | (load["day"] > first_day))
+    later = F.transform(F.filter(loads, lambda load: _is_later(load, first_day) & ~load["more"]),
+                        lambda load: F.struct(load["day"].alias("day"), load["values"].alias("values")))
     return F.when(loads.isNull(), start).otherwise(F.aggregate(later.cast(version), start, step))
 
 
-def replay_loads(master: DataFrame, clean: DataFrame) -> DataFrame:
+def _is_later(load: Column, first_day: Column) -> Column:
+    return first_day.isNull() | (load["day"] > first_day)
+
+
+def _undecided_day(first_day: Column, loads: Column, versions: Column) -> Column:
+    """The first day on which no listed value differs from the row's, though the day has more values."""
+    def undecided(load: Column) -> Column:
+        changed = F.exists(versions, lambda version: F.coalesce(version["day"] == load["day"], F.lit(False)))
+        return load["more"] & _is_later(load, first_day) & ~changed
+
+    return F.get(F.filter(loads, undecided), F.lit(0))["day"]
+
+
+def _decide(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """``rows`` whose loads of their undecided day are replaced by the one value that the row takes, if any."""
+    before = F.filter("versions", lambda version: version["day"].isNull() | (version["day"] < F.col("undecided")))
+    asked = rows.select("row", *KEY_NAMES, F.col("undecided").alias("day"), F.element_at(before, -1)["values"].alias("before"))
+    differs = F.array_contains(F.array(*tracked_differences(F.col("before"), F.col("values"))), True)
+    taken = asked.join(values, [*KEY_NAMES, "day"]).where(differs).groupBy("row").agg(F.max("values").alias("taken"))
+    answer = F.struct(F.col("undecided").alias("day"), F.col("taken").alias("values"), F.lit(False).alias("more"))
+    others = F.filter("loads", lambda load: load["day"] != F.col("undecided"))
+    return rows.join(taken, "row", "left").withColumn(
+        "loads", F.when(F.col("taken").isNull(), others).otherwise(F.array_sort(F.concat(others, F.array(answer))))
+    ).drop("taken", "versions", "undecided")
+
+
+def replay_loads(master: DataFrame, clean: DataFrame, place: str, listed: int = 4) -> DataFrame:
     """Master rows and persons inserted by any load, with ``first_day`` (NULL for the former) and ``versions``.
 
     A person's rows depend on loads of the same key alone, so all days are
     folded side by side: the master is read once, whatever the number of days.
-    ``P_ID`` is NULL for inserted rows. What is kept of a key is its distinct
-    values per day.
+    ``P_ID`` is NULL for inserted rows. A row takes the greatest value of a day
+    that differs from its own, which is nearly always among the ``listed``
+    greatest. Rows for which none of these differs, as NULLs never do, are
+    compared with all values of that day and folded again. Tables are written
+    under ``place``.
     """
-    loads = loads_per_person(clean)
+    values = values_per_load(clean)
+    loads = loads_per_person(values, listed)
     known = master.select(*MASTER_COLUMNS, *_person_key())
     old = known.join(loads, KEY_NAMES, "left").withColumn("first_day", F.lit(None).cast("date"))
     unknown = loads.withColumn("first_day", F.col("loads")[0]["day"]).join(known.select(*KEY_NAMES), KEY_NAMES, "left_anti")
     rows = clean.select(*CLEAN_COLUMNS, *_person_key()).join(unknown.select(*KEY_NAMES, "first_day"), KEY_NAMES).where(
         F.col("SycleExportDate") == F.col("first_day"))
     inserted = dedupe_new_persons(rows).select("*", *_person_key()).join(unknown, KEY_NAMES)
-    every = old.unionByName(inserted.withColumn("P_ID", F.lit(None).cast("bigint")))
-    return every.select(*MASTER_COLUMNS, "first_day", replayed_versions(F.col("first_day"), F.col("loads")).alias("versions"))
+    pending = old.unionByName(inserted.withColumn("P_ID", F.lit(None).cast("bigint"))).withColumn(
+        "row", F.monotonically_increasing_id())
+    decided = []
+    while True:
+        path = f"{place}/fold_{len(decided)}"
+        folded = pending.withColumn("versions", replayed_versions(F.col("first_day"), F.col("loads"))).withColumn(
+            "undecided", _undecided_day(F.col("first_day"), F.col("loads"), F.col("versions")))
+        folded.withColumn("loads", F.when(F.col("undecided").isNotNull(), F.col("loads"))).write.parquet(path)
+        folded = master.sparkSession.read.parquet(path)
+        decided.append(folded.where("undecided is null").select(*MASTER_COLUMNS, "first_day", "versions"))
+        rest = folded.where("undecided is not null")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, decided)
+        pending = _decide(rest, values)
 
 
 def _all_clean_rows(lines: DataFrame, out_root: str) -> DataFrame:
@@ -570,7 +625,7 @@ def backfill_person_master(spark: SparkSession, lines: DataFrame, master: DataFr
     New persons are numbered by the day of their insertion.
     """
     path = f"{out_root}/replayed"
-    replayed = replay_loads(master, _all_clean_rows(lines, out_root))
+    replayed = replay_loads(master, _all_clean_rows(lines, out_root), out_root)
     replayed.withColumn("last", F.element_at("versions", -1)["values"]).select(
         *[F.col(f"last.{c}").alias(c) if c in TRACKED else F.col(c) for c in MASTER_COLUMNS], "first_day",
     ).write.mode("errorifexists").parquet(path)
@@ -590,7 +645,7 @@ def master_change_history(lines: DataFrame, master: DataFrame, out_root: str) ->
     pairs = F.zip_with(F.slice(versions, 1, F.size(versions) - 1), F.slice(versions, 2, F.size(versions)),
                        lambda old, new: F.struct(new["day"].alias("day"), old["values"].alias("old"),
                                                  new["values"].alias("new")))
-    steps = replay_loads(master, _all_clean_rows(lines, out_root)).where(F.size("versions") > 1).select(
+    steps = replay_loads(master, _all_clean_rows(lines, out_root), out_root).where(F.size("versions") > 1).select(
         F.explode(pairs).alias("step"))
     differs = tracked_differences(F.col("step.old"), F.col("step.new"))
     counts = steps.groupBy(F.col("step.day").alias("export_date")).agg(

@@ -242,6 +242,30 @@ def test_replay_of_all_loads_equals_one_load_after_the_other(spark, data_dir, sc
     assert replayed.select("P_ID").distinct().count() == replayed.count()
 
 
+@pytest.mark.parametrize("listed", [1, 4])
+def test_replay_of_a_key_with_very_many_values(spark, scratch, listed):
+    # Made-up persons for the test: one key holds most rows, and some of its master rows lack values.
+    days = [dt.date(2026, 1, d) for d in (5, 6, 7)]
+    masters = [master_row(1, "7", "Doe", "Sam"), master_row(2, "7", "Doe", "Sam", City=None),
+               master_row(3, "7", "Doe", "Sam", City=None, Zip="99999"), master_row(4, "8", "Roe", "Ann")]
+    cleans = [clean_row(i, "7", "doe", "Sam", City=f"Town {i % 40:02}", SycleExportDate=days[i % 2]) for i in range(200)]
+    cleans += [clean_row(900, "7", "Doe", "Sam", City="Aa", Zip="00001", SycleExportDate=days[2]),
+               clean_row(901, "9", "Neu", "Ida", SycleExportDate=days[0]),
+               *[clean_row(910 + i, "9", "Neu", "Ida", City=f"Port {i}", SycleExportDate=days[1]) for i in range(9)]]
+    master, clean = frames(spark, masters, cleans)
+    found = P.replay_loads(master, clean, f"{scratch}/replay", listed).select(
+        "P_ID", F.element_at("versions", -1)["values"].alias("values"))
+    now = master.select(*P.MASTER_COLUMNS)
+    for day in days:
+        load = clean.where(F.col("SycleExportDate") == F.lit(day))
+        new = P.assign_person_ids(P.dedupe_new_persons(P.find_new_persons(now, load)), P.next_person_id(now))
+        P.update_master_persons(now, P.detect_changed_persons(now, load)).unionByName(
+            new.select(*P.MASTER_COLUMNS)).write.parquet(f"{scratch}/{day}")
+        now = spark.read.parquet(f"{scratch}/{day}")
+    want = now.select(F.when(F.col("P_ID") < 5, F.col("P_ID")).alias("P_ID"), F.struct(*P.TRACKED).alias("values"))
+    assert Counter(map(str, found.collect())) == Counter(map(str, want.collect()))
+
+
 def test_persons_under_several_names(spark):
     # Made-up persons for the test: one renamed since the master, one only written differently.
     lines = spark.createDataFrame([
