@@ -4,7 +4,9 @@ Vectors are dealt to lists around centres fitted on a bounded sample. A random
 rotation spreads every vector's length evenly over its dimensions, so the
 product over the first block of columns already estimates the whole one. After
 each block, a hypothesis test drops the candidates whose product can hardly
-reach the best ones found so far. What is left is scored exactly.
+reach the best ones found so far. What is left is scored exactly. Each query
+scans its nearest list first, then some more, then the rest; what it has found
+by then bounds what later lists return.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from harrow.llm.storage import written
 from harrow.session import read_table
 
 SEED = 11
@@ -44,20 +47,25 @@ def fit_centres(sample: np.ndarray, n_lists: int, rounds: int = 8) -> np.ndarray
     return centres
 
 
-def scan_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int, step: int,
-               doubt: float) -> tuple[np.ndarray, np.ndarray]:
-    """Query and row numbers of each query's candidates among ``rows`` that survive the scan (both sides rotated)."""
+def scan_block(queries: np.ndarray, query_ids: np.ndarray, known: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
+               k: int, step: int, doubt: float) -> tuple[np.ndarray, np.ndarray]:
+    """Query and row numbers of each query's candidates among ``rows`` that survive the scan (both sides rotated).
+
+    ``known`` holds the score that a candidate of each query must reach, or
+    minus infinity.
+    """
     size = rows.shape[1]
     scale = np.linalg.norm(queries, axis=1)[:, None] * np.linalg.norm(rows, axis=1)[None, :]
     first = min(step, size)
     partial = queries[:, :first] @ rows[:, :first].T
-    # A bound for each query: the exact k-th best among the candidates that look best so far.
-    bound = np.full(len(queries), -np.inf)
-    if len(rows) > k + 1:
-        look = np.argpartition(-partial, k, axis=1)[:, :k + 1]
-        exact = np.einsum("qd,qkd->qk", queries, rows[look])
-        exact = np.where(row_ids[look] == query_ids[:, None], -np.inf, exact)
-        bound = np.partition(exact, 1, axis=1)[:, 1]
+    # A query without a bound gets one: the exact k-th best among the candidates that look best so far.
+    bound = known - 1e-9
+    new = np.flatnonzero(np.isinf(known))
+    if len(rows) > k + 1 and len(new):
+        look = np.argpartition(-partial[new], k, axis=1)[:, :k + 1]
+        exact = np.einsum("qd,qkd->qk", queries[new], rows[look])
+        exact = np.where(row_ids[look] == query_ids[new, None], -np.inf, exact)
+        bound[new] = np.partition(exact, 1, axis=1)[:, 1]
     q, r = np.nonzero(partial * (size / first) + doubt * scale / math.sqrt(first) >= bound[:, None])
     done, sums = first, partial[q, r]
     while done < size and len(q):
@@ -72,13 +80,14 @@ def scan_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row
 
 
 def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, list_rows: int = 1000,
-                       probed_share: float = 0.8, sample_rows: int = 20_000, block_rows: int = 2000, step: int = 16,
-                       doubt: float = 2.5) -> DataFrame:
+                       probed_share: float = 0.8, sample_rows: int = 20_000, block_rows: int = 2000,
+                       query_rows: int = 20_000, step: int = 16, doubt: float = 2.5, widening: int = 4) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` largest inner products found for each query.
 
     Both tables come from ``usable_vectors``. Centres are fitted on at most
     ``sample_rows`` vectors; every vector is in a list and each list is scanned
-    in blocks of about ``block_rows``, so equal vectors do not fill one task.
+    in blocks of about ``block_rows``, for about ``query_rows`` queries at a time, so neither equal vectors nor many
+    queries fill one task. After each pass, ``widening`` times as many lists are scanned as before it.
     A row is no neighbour of the query with its own id. Ties go to the smaller id.
     The default share of probed lists suits vectors with little structure; it can be far smaller for clustered ones.
     """
@@ -89,7 +98,7 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
         return candidates.sparkSession.createDataFrame([], schema)
     vectors = np.array(sample["vector"].to_pylist())
     size = vectors.shape[1]
-    centres = fit_centres(vectors, min(1024, 1 + total // 100, max(16, total // list_rows)))
+    centres = fit_centres(vectors, min(1024, 1 + total // 250, max(16, total // list_rows)))
     rotation = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, size)))[0]
     probes = max(1, math.ceil(probed_share * len(centres)))
 
@@ -104,16 +113,17 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
                         names=[name, "vector", "lists"])
         return assign
 
-    held = candidates.mapInArrow(listed(1, "vec_id"), "vec_id long, vector array<double>, lists array<int>").select(
-        "vec_id", "vector", F.col("lists")[0].alias("list"))
+    held = written(candidates.mapInArrow(listed(1, "vec_id"), "vec_id long, vector array<double>, lists array<int>").select(
+        "vec_id", "vector", F.col("lists")[0].alias("list")), "listed_vectors")
+    asked = written(queries.mapInArrow(listed(probes, "query_id"), "query_id long, vector array<double>, lists array<int>"),
+                    "vector_queries")
     counts = {r["list"]: r["count"] for r in held.groupBy("list").count().collect()}
     # Blocks of each list; there are at most as many lists as centres.
     n_blocks = F.element_at(F.array(*[F.lit(1 + counts.get(i, 0) // block_rows) for i in range(len(centres))]),
                             F.col("list") + 1)
-    held = held.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
-    asked = queries.mapInArrow(listed(probes, "query_id"), "query_id long, vector array<double>, lists array<int>")
-    asked = asked.select("query_id", "vector", F.explode("lists").alias("list")).select(
-        "query_id", "vector", "list", F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))).alias("block"))
+    parts = 1 + asked.count() // query_rows
+    held = held.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def scan(key: tuple, mine: pa.Table, theirs: pa.Table) -> pa.Table:
         found = {"query_id": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
@@ -121,23 +131,39 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
             read = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
             rows, ids = read(mine), mine["vec_id"].to_numpy()
             turned = rows @ rotation
-            for part in range(0, len(theirs), 256):
-                these = theirs.slice(part, 256)
-                wanted, names = read(these), these["query_id"].to_numpy()
-                q, r = scan_block(wanted @ rotation, names, turned, ids, k, step, doubt)
+            for start in range(0, len(theirs), 256):
+                these = theirs.slice(start, 256)
+                wanted, names, known = read(these), these["query_id"].to_numpy(), these["bound"].to_numpy()
+                q, r = scan_block(wanted @ rotation, names, known, turned, ids, k, step, doubt)
                 score = np.einsum("ij,ij->i", wanted[q], rows[r])
+                reached = score >= known[q]
+                q, r, score = q[reached], r[reached], score[reached]
                 order = np.lexsort((ids[r], -score, q))
                 q, r, score = q[order], r[order], score[order]
                 best = np.arange(len(q)) - np.searchsorted(q, q) < k
                 for name, values in (("query_id", names[q]), ("vec_id", ids[r]), ("score", score)):
                     found[name].append(values[best])
-        return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+        return pa.table({name: np.concatenate(pieces) for name, pieces in found.items()})
 
-    scored = held.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInArrow(
-        scan, "query_id long, vec_id long, score double")
+    upto = [probes]
+    while upto[0] > 1:
+        upto.insert(0, upto[0] // widening or 1)
+    place = ["list", "block", "part"]
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    best = candidates.sparkSession.createDataFrame([], schema)
+    for begin, end in zip([0, *upto], upto, strict=False):
+        bounds = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+        wishes = asked.join(bounds, "query_id", "left").select(
+            "query_id", "vector", F.coalesce("bound", F.lit(float("-inf"))).alias("bound"),
+            F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"),
+            F.explode(F.slice("lists", begin + 1, end - begin)).alias("list")).withColumn(
+            "block", F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))))
+        scored = held.groupBy(*place).cogroup(wishes.groupBy(*place)).applyInArrow(
+            scan, "query_id long, vec_id long, score double")
+        best = written(scored.union(best.select("query_id", "vec_id", "score")).withColumn(
+            "rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score"), "nearest_vectors")
+    return best
 
 
 def nearest_neighbours_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -228,18 +228,19 @@ def test_pipeline(spark, tmp_path):
     assert all(row["restored"] and row["piece_ids"] for row in found.values())
 
 
-def test_vector_search_finds_the_nearest(spark):
+@pytest.mark.parametrize("sizes", [{}, {"block_rows": 50, "query_rows": 6, "widening": 2}])
+def test_vector_search_finds_the_nearest(spark, sizes):
     draw = np.random.default_rng(2)
-    vectors = draw.standard_normal((400, 16))
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
+    vectors = draw.standard_normal((1200, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16)]
     table = vector_search.usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
-    found = vector_search.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5).collect()
+    found = vector_search.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5, **sizes).collect()
     scores, hits = vectors @ vectors.T, 0
     np.fill_diagonal(scores, -np.inf)
     for row in found:
         assert row["score"] == pytest.approx(scores[row["query_id"], row["vec_id"]])
         hits += row["vec_id"] in np.argsort(-scores[row["query_id"]])[:5]
-    assert len(found) == 100 and hits >= 90
+    assert len(found) == 300 and hits >= 270
     assert vector_search.nearest_neighbours(table.limit(0), table).count() == 0
 
 
