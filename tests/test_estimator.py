@@ -186,6 +186,17 @@ def test_estimator_run_writes_files_and_outcomes(spark, sf001, scratch):
     assert rows_written <= sum(m.row_count for m in manifest)
 
 
+def test_many_small_files_are_shared_out_among_tasks(spark, scratch):
+    at = dt.datetime(2026, 1, 1)
+    paths = spark.createDataFrame([(i, at, f"folder/{i}.csv") for i in range(350)],
+                                  "request_id long, received_at timestamp_ntz, path string")
+    rows = spark.createDataFrame([(7, "job", "S1", "70+", 3, at)], "request_id long, JobId string, store string, "
+                                 "age_Group string, cnt long, CreatedDate timestamp_ntz")
+    E.write_estimate_files(paths, rows, f"{scratch}/files")
+    files = [name for _, _, names in os.walk(f"{scratch}/files") for name in names if name.startswith("part-")]
+    assert len(files) == 350 and len({name[:10] for name in files}) == 4
+
+
 def test_band_edges(spark):
     pool = spark.createDataFrame(
         [(1, "A", 59), (2, "A", 60), (3, "A", 69), (4, "A", 70), (5, "A", 150), (6, "A", None), (7, None, 65),
