@@ -72,7 +72,9 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 def stream_request_log(spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files: int = 1,
                        now: dt.datetime = L.DEFAULT_NOW, wait: bool = True) -> list[StreamingQuery]:
     """Run both queries over everything landed so far (and stop), resuming from ``checkpoint``."""
-    envelopes = landed_stream(spark, landing, ENVELOPE_SCHEMA, max_files)
+    # A landed file is read by one task; decoding its messages is the work, so they are spread first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    envelopes = landed_stream(spark, landing, ENVELOPE_SCHEMA, max_files).repartition(tasks, "seq")
     aside = (
         envelopes.writeStream.foreachBatch(lambda df, batch_id: set_aside(spark, df, batch_id, out_root, now))
         .option("checkpointLocation", f"{checkpoint}/aside")

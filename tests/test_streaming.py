@@ -36,6 +36,16 @@ def test_bronze_lands_each_file_once_across_restarts(spark, data_dir, scratch):
     assert rows(bronze.read_bronze(spark, target, table.columns)) == rows(table)
 
 
+def test_messages_of_one_landed_file_are_decoded_by_several_tasks(spark, scratch):
+    # Envelopes made up for the test; none of them decodes.
+    broken = spark.range(200).selectExpr("id as seq", "string(id) as message_id", "timestamp_ntz'2026-01-01' as publish_time",
+                                         "struct('?' as data, cast(null as map<string,string>) as attributes) as message")
+    broken.coalesce(1).write.parquet(f"{scratch}/landing")
+    request_log.stream_request_log(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    found = request_log.quarantined(spark, f"{scratch}/out")
+    assert found.count() == 200 and len(found.inputFiles()) > 1
+
+
 def test_request_log_stream_equals_batch(spark, data_dir, scratch, monkeypatch):
     monkeypatch.setattr(batches, "SPAN", 3)
     root = os.path.join(data_dir, "sf0.01")
