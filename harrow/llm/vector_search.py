@@ -5,8 +5,9 @@ rotation spreads every vector's length evenly over its dimensions, so the
 product over the first block of columns already estimates the whole one. After
 each block, a hypothesis test drops the candidates whose product can hardly
 reach the best ones found so far. What is left is scored exactly. Each query
-scans its nearest list first, then some more, then the rest; what it has found
-by then bounds what later lists return.
+scans its most promising list first, then some more, then the rest; what it has
+found by then bounds what later lists return, and rules out lists whose longest
+vector and widest angle leave room for nothing better.
 """
 
 from __future__ import annotations
@@ -56,32 +57,44 @@ def scan_block(queries: np.ndarray, query_ids: np.ndarray, known: np.ndarray, ro
     """
     size = rows.shape[1]
     scale = np.linalg.norm(queries, axis=1)[:, None] * np.linalg.norm(rows, axis=1)[None, :]
-    first = min(step, size)
-    partial = queries[:, :first] @ rows[:, :first].T
+    done = min(step, size)
+    sums = queries[:, :done] @ rows[:, :done].T
     # A query without a bound gets one: the exact k-th best among the candidates that look best so far.
-    bound = known - 1e-9
+    bound = known.copy()
     new = np.flatnonzero(np.isinf(known))
     if len(rows) > k + 1 and len(new):
-        look = np.argpartition(-partial[new], k, axis=1)[:, :k + 1]
+        look = np.argpartition(-sums[new], k, axis=1)[:, :k + 1]
         exact = np.einsum("qd,qkd->qk", queries[new], rows[look])
         exact = np.where(row_ids[look] == query_ids[new, None], -np.inf, exact)
         bound[new] = np.partition(exact, 1, axis=1)[:, 1]
-    q, r = np.nonzero(partial * (size / first) + doubt * scale / math.sqrt(first) >= bound[:, None])
-    done, sums = first, partial[q, r]
+
+    def reaches(sums: np.ndarray, scale: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        # Of a product that equals the bound, this is how far the share seen so far strays under a random rotation.
+        spread = np.hypot(scale, np.where(np.isinf(bound), 0, bound)) * math.sqrt((size - done) / (done * (size + 2)))
+        return sums * (size / done) + doubt * spread + 1e-9 * scale >= bound
+
+    alive = reaches(sums, scale, bound[:, None])
+    # While many candidates are left, whole blocks of columns are multiplied faster than single pairs.
+    while done < size and alive.mean() > 0.05:
+        upto = min(done + step, size)
+        sums += queries[:, done:upto] @ rows[:, done:upto].T
+        done = upto
+        alive &= reaches(sums, scale, bound[:, None])
+    q, r = np.nonzero(alive)
+    sums = sums[q, r]
     while done < size and len(q):
         upto = min(done + step, size)
         sums = sums + np.einsum("ij,ij->i", queries[q, done:upto], rows[r, done:upto])
         done = upto
-        slack = doubt * scale[q, r] * math.sqrt((size - done) / size) / math.sqrt(done) + 1e-9
-        keep = sums * (size / done) + slack >= bound[q]
+        keep = reaches(sums, scale[q, r], bound[q])
         q, r, sums = q[keep], r[keep], sums[keep]
     keep = row_ids[r] != query_ids[q]
     return q[keep], r[keep]
 
 
 def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, list_rows: int = 1000,
-                       probed_share: float = 0.8, sample_rows: int = 20_000, block_rows: int = 2000,
-                       query_rows: int = 20_000, step: int = 16, doubt: float = 2.5, widening: int = 4) -> DataFrame:
+                       probed_share: float = 1.0, sample_rows: int = 20_000, block_rows: int = 2000,
+                       query_rows: int = 20_000, step: int = 16, doubt: float = 3.0, widening: int = 4) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` largest inner products found for each query.
 
     Both tables come from ``usable_vectors``. Centres are fitted on at most
@@ -89,7 +102,7 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
     in blocks of about ``block_rows``, for about ``query_rows`` queries at a time, so neither equal vectors nor many
     queries fill one task. After each pass, ``widening`` times as many lists are scanned as before it.
     A row is no neighbour of the query with its own id. Ties go to the smaller id.
-    The default share of probed lists suits vectors with little structure; it can be far smaller for clustered ones.
+    By default every list that may hold a neighbour is scanned; a smaller ``probed_share`` leaves out the least promising.
     """
     total = candidates.count()
     sample = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()
@@ -102,27 +115,48 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
     rotation = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, size)))[0]
     probes = max(1, math.ceil(probed_share * len(centres)))
 
-    def listed(count: int, name: str):
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    rows = batch.column("vector").flatten().to_numpy().reshape(-1, size)
-                    near = np.argsort(-(rows @ centres.T), axis=1, kind="stable")[:, :count]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("vec_id"), batch.column("vector"), pa.array(near.tolist(), pa.list_(pa.int32()))],
-                        names=[name, "vector", "lists"])
-        return assign
-
-    held = written(candidates.mapInArrow(listed(1, "vec_id"), "vec_id long, vector array<double>, lists array<int>").select(
-        "vec_id", "vector", F.col("lists")[0].alias("list")), "listed_vectors")
-    asked = written(queries.mapInArrow(listed(probes, "query_id"), "query_id long, vector array<double>, lists array<int>"),
-                    "vector_queries")
-    counts = {r["list"]: r["count"] for r in held.groupBy("list").count().collect()}
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("vector").flatten().to_numpy().reshape(-1, size)
+                length, near = np.linalg.norm(rows, axis=1), rows @ centres.T
+                which = np.argmax(near, axis=1)
+                cosine = near[np.arange(len(rows)), which] / length
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("vec_id"), batch.column("vector"), pa.array(which.astype(np.int32)), pa.array(length),
+                     pa.array(cosine)], names=["vec_id", "vector", "list", "length", "cosine"])
+
+    held = written(candidates.mapInArrow(listed, "vec_id long, vector array<double>, list int, length double, cosine double"),
+                   "listed_vectors")
+    facts = held.groupBy("list").agg(F.count("*"), F.max("length"), F.min("cosine")).collect()
+    counts = {r[0]: r[1] for r in facts}
+    longest, widest = np.zeros(len(centres)), np.zeros(len(centres))
+    for number, _, length, cosine in facts:
+        longest[number], widest[number] = length, math.acos(min(1.0, max(-1.0, cosine)))
+    # Each query's lists, most promising first, with the largest product that one of its vectors can give.
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("vector").flatten().to_numpy().reshape(-1, size)
+                length, near = np.linalg.norm(rows, axis=1)[:, None], rows @ centres.T
+                angle = np.arccos(np.clip(near / (length * np.maximum(np.linalg.norm(centres, axis=1), 1e-9)), -1, 1))
+                most = length * longest * np.maximum(np.cos(np.maximum(angle - widest, 0)) + 1e-6, 0)
+                lists = np.argsort(-near * longest, axis=1, kind="stable")[:, :probes]
+                flat = pa.StructArray.from_arrays(
+                    [pa.array(lists.astype(np.int32).reshape(-1)), pa.array(np.take_along_axis(most, lists, 1).reshape(-1))],
+                    names=["list", "most"])
+                offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * probes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("vec_id"), batch.column("vector"), pa.ListArray.from_arrays(offsets, flat)],
+                    names=["query_id", "vector", "lists"])
+
+    asked = written(queries.mapInArrow(
+        promising, "query_id long, vector array<double>, lists array<struct<list:int,most:double>>"), "vector_queries")
     # Blocks of each list; there are at most as many lists as centres.
     n_blocks = F.element_at(F.array(*[F.lit(1 + counts.get(i, 0) // block_rows) for i in range(len(centres))]),
                             F.col("list") + 1)
     parts = 1 + asked.count() // query_rows
-    held = held.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")).withColumn(
+    held = held.select("vec_id", "vector", "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def scan(key: tuple, mine: pa.Table, theirs: pa.Table) -> pa.Table:
@@ -156,7 +190,8 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 20, l
         wishes = asked.join(bounds, "query_id", "left").select(
             "query_id", "vector", F.coalesce("bound", F.lit(float("-inf"))).alias("bound"),
             F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"),
-            F.explode(F.slice("lists", begin + 1, end - begin)).alias("list")).withColumn(
+            F.explode(F.slice("lists", begin + 1, end - begin)).alias("of")).where("of.most >= bound").select(
+            "query_id", "vector", "bound", "part", "of.list").withColumn(
             "block", F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))))
         scored = held.groupBy(*place).cogroup(wishes.groupBy(*place)).applyInArrow(
             scan, "query_id long, vec_id long, score double")

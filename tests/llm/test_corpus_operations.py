@@ -244,6 +244,27 @@ def test_vector_search_finds_the_nearest(spark, sizes):
     assert vector_search.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["uneven lengths", "one direction", "large", "near copies"])
+def test_vector_search_on_uneven_vectors(spark, kind):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((3000, 32))
+    if kind == "uneven lengths":
+        vectors *= np.exp(1.5 * draw.standard_normal((3000, 1)))
+    elif kind == "one direction":
+        vectors = (0.3 * vectors + 1) * draw.uniform(0.2, 3, (3000, 1))
+    elif kind == "large":
+        vectors *= 1e6
+    else:
+        vectors = vectors[draw.integers(0, 40, 3000)] + 0.05 * vectors
+    table = vector_search.usable_vectors(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>"), "id", "v")
+    found = vector_search.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum(row["vec_id"] in np.argsort(-scores[row["query_id"]])[:20] for row in found)
+    assert len(found) == 3000 and hits >= 2940
+
+
 @pytest.mark.parametrize(("job", "label"), [(quality_model.score_quality_job, "quality"),
                                             (toxicity.score_toxicity_job, "toxic")])
 def test_classifiers_on_held_out_texts(spark, data_dir, job, label):
