@@ -83,6 +83,20 @@ def test_a_half_written_batch_is_completed(spark, scratch):
     assert sorted(map(tuple, O.read_history(spark, scratch).collect())) == sorted(rows)
 
 
+def test_many_small_batches_are_shared_out_among_tasks(spark, scratch, monkeypatch):
+    # Made-up batches for the test: 250 of one row, and one that needs several files.
+    monkeypatch.setattr(O, "ROWS_PER_FILE", 100)
+    at = dt.datetime(2026, 1, 1)
+    rows = [(i, f"K{i}", "S", 1, None, "June", at) for i in range(250)] + [(250, "large", f"S{i}", i, None, "June", at)
+                                                                           for i in range(300)]
+    O.write_history(spark.createDataFrame(rows, O.HISTORY_SCHEMA), scratch)
+    history = O.read_history(spark, scratch)
+    assert sorted(map(str, history.collect())) == sorted(map(str, spark.createDataFrame(rows, O.HISTORY_SCHEMA).collect()))
+    files = [name.rsplit("/", 2)[1:] for name in history.inputFiles() if "LogKey=" in name]
+    assert sum(folder == "LogKey=large" for folder, _ in files) > 1
+    assert len({name[:10] for folder, name in files if folder != "LogKey=large"}) > 1
+
+
 def test_log_messages_of_unusable_file_urls(spark):
     # Made-up requests for the test: what each one publishes.
     bodies = {
