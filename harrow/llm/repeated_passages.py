@@ -3,10 +3,11 @@
 Every 50-byte window has an anchor, the smallest hash among its shorter
 strings, so equal windows have equal anchors. A first pass finds the anchors
 that several documents have. The pieces of text around those go to shards by
-anchor. A shard sorts the suffixes of its pieces part by part, finds equal
-windows by the common prefixes of neighbours, and looks up each part's windows
-in the other parts by binary search. The smallest document that holds a window
-keeps it; all others lose its bytes.
+anchor, and within a shard to parts by anchor. A part ranks its suffixes by
+their first 4, 8, 16 and at last 50 bytes, which gives equal windows equal
+ranks. Only where few anchors have so much text that a part is too large, it is
+cut, and each cut's windows are looked up in the others by binary search. The
+smallest document that holds a window keeps it; all others lose its bytes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ WINDOW = 50
 GRAM = 16
 # Bits of the map of shared anchors. It has this size for any input; where it fills up, more text goes to the shards.
 MAP_BITS = 28
-PART_BYTES = 2 << 20
+# A shard has 2**5 parts, by anchor. The first bits of a piece's id name its part, the others come from its hash.
+PART_BITS = 5
+# Bytes that are ranked at once.
+PART_BYTES = 1 << 20
 # What a slice of the corpus sends to a shard: its different pieces of text, packed.
 PACKED = pa.schema([("shard", pa.int64()), ("n", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
 
@@ -97,100 +101,69 @@ def shared_anchor_map(rows: DataFrame, n_buckets: int) -> np.ndarray:
     return whole.reshape(-1)
 
 
-def sorted_windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes that start a window, in order of their first 50 bytes, and their ranks.
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many different ones are smaller."""
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()) >> (63 - bits):
+        return np.unique(keys, return_inverse=True)[1]
+    # With its place in the lower bits, a key is sorted by value, which is many times faster than an indirect sort.
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    place = packed & ((1 << bits) - 1)
+    packed >>= bits
+    ranks = np.zeros(len(keys), dtype=np.int64)
+    ranks[place[1:]] = np.cumsum(packed[1:] != packed[:-1])
+    return ranks
 
-    ``ends`` has the end of each byte's piece. Ranks by 8 bytes are refined to
-    16, 32 and 50; each step sorts only the suffixes that still have an equal.
-    """
-    padded = np.concatenate([data, np.zeros(WINDOW + 8, dtype=np.uint8)])
-    keys = np.ndarray((len(data) + WINDOW,), dtype=">u8", buffer=padded.tobytes(), strides=(1,)).astype(np.uint64)
-    order = np.argsort(keys, kind="stable")
-    ranks = np.empty(len(keys), dtype=np.int64)
-    change = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
-    ranks[order] = np.maximum.accumulate(np.where(change, np.arange(len(keys)), 0))
-    for step in (8, 16, WINDOW - 32):
-        first = np.flatnonzero(change)
-        size = np.diff(np.append(first, len(order)))
-        open_places = gather(np.arange(len(order)), first[size > 1], size[size > 1])
-        suffix = order[open_places]
-        behind = ranks[np.minimum(suffix + step, len(keys) - 1)]
-        inner = np.lexsort((behind, ranks[suffix]))
-        suffix, behind = suffix[inner], behind[inner]
-        group = ranks[suffix]
-        order[open_places] = suffix
-        change[open_places] = np.concatenate(
-            [[True], (group[1:] != group[:-1]) | (behind[1:] != behind[:-1])])[:len(suffix)]
-        ranks = ranks.copy()
-        ranks[order] = np.maximum.accumulate(np.where(change, np.arange(len(order)), 0))
-    order = order[order < len(data)]
-    order = order[ends[order] - order >= WINDOW]
-    return order, ranks
-
-
-def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each sorted suffix, the bytes (up to a window) it shares with the one before it.
-
-    Kasai's rule, for all pieces side by side: the next suffix of a piece
-    shares at least one byte less than the last one did. As suffixes are sorted
-    by one window only, it holds where the neighbour moved on by one byte too.
+
+def window_ranks(data: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Ranks of the suffixes at ``windows`` by their first 50 bytes.
+
+    Ranks by 4 bytes are doubled to 8 and 16 for all suffixes, then extended to
+    a window for those that start one.
     """
-    before = np.full(len(data) + 1, -1, dtype=np.int64)
-    before[order[1:]] = order[:-1]
-    prefix = np.zeros(len(data) + 1, dtype=np.int64)
-    by_count = np.argsort(-counts, kind="stable")
-    starts, counts = starts[by_count], counts[by_count]
-    shared = np.zeros(len(starts), dtype=np.int64)
-    last = np.full(len(starts), -2, dtype=np.int64)
-    for step in range(int(counts[0]) if len(counts) else 0):
-        active = int(np.searchsorted(-counts, -step, side="left"))
-        here = starts[:active] + step
-        there = before[here]
-        length = np.where(there == last[:active] + 1, np.maximum(shared[:active] - 1, 0), 0)
-        last[:active] = there
-        growing = np.flatnonzero(there >= 0)
-        while len(growing):
-            growing = growing[length[growing] < WINDOW]
-            growing = growing[data[here[growing] + length[growing]] == data[there[growing] + length[growing]]]
-            length[growing] += 1
-        prefix[here] = length
-        shared[:active] = length
-    return prefix[order]
+    padded = np.concatenate([data, np.zeros(4, dtype=np.uint8)])
+    ranks = dense_ranks(np.ndarray((len(data),), dtype=">u4", buffer=padded.tobytes(), strides=(1,)).astype(np.int64))
+    bits = len(data).bit_length()
+    for step in (4, 8):
+        keys = ranks << bits
+        keys[:-step] |= ranks[step:]
+        ranks = dense_ranks(keys)
+    found = ranks[windows]
+    for step in (GRAM, 2 * GRAM, WINDOW - GRAM):
+        found = dense_ranks(found << bits | ranks[windows + step])
+    return found
 
 
 def window_owners(texts: list[np.ndarray], docs: np.ndarray) -> list[np.ndarray]:
     """For every window of each piece, the smallest document among all pieces that hold it."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    part = (np.cumsum(sizes) - sizes) // PART_BYTES
-    found, owned = [], []
-    for number in np.unique(part):
-        at = np.flatnonzero(part == number)
-        data = np.concatenate([texts[i] for i in at])
-        ends = np.cumsum(sizes[at])
-        order, _ = sorted_windows(data, np.repeat(ends, sizes[at]))
-        prefix = common_prefixes(data, order, ends - sizes[at], sizes[at] - WINDOW + 1)
-        first = np.flatnonzero(prefix < WINDOW)
-        owner = np.minimum.reduceat(np.repeat(docs[at], sizes[at])[order], first)
-        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-        found.append((at, data, ends, order, group, order[first]))
+    cut = (np.cumsum(sizes) - sizes) // PART_BYTES
+    bounds = np.append(np.flatnonzero(np.diff(cut, prepend=-1)), len(texts))
+    found, owned, strings = [], [], []
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        data, counts = np.concatenate(texts[a:b]), sizes[a:b] - WINDOW + 1
+        windows = gather(np.arange(len(data)), np.cumsum(sizes[a:b]) - sizes[a:b], counts)
+        ranks = window_ranks(data, windows)
+        owner = np.full(int(ranks.max()) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(owner, ranks, np.repeat(docs[a:b], counts))
+        found.append((ranks, counts))
         owned.append(owner)
-    if len(found) > 1:
-        strings = [np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[heads]).view(
-            f"S{WINDOW}").reshape(-1) for _, data, _, _, _, heads in found]
-        least = [owner.copy() for owner in owned]
-        for i, mine in enumerate(strings):
-            for j, others in enumerate(strings):
-                if i != j:
-                    place = np.minimum(np.searchsorted(others, mine), len(others) - 1)
-                    same = others[place] == mine
-                    least[i][same] = np.minimum(least[i][same], owned[j][place[same]])
-        owned = least
-    result: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
-    for (at, data, ends, order, group, _), owner in zip(found, owned, strict=True):
-        by_place = np.zeros(len(data), dtype=np.int64)
-        by_place[order] = owner[group]
-        for i, end in zip(at, ends, strict=True):
-            result[i] = by_place[end - sizes[i]:end - WINDOW + 1]
+        if len(bounds) > 2:
+            heads = np.zeros(len(owner), dtype=np.int64)
+            heads[ranks] = windows
+            strings.append(np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[heads]).view(
+                f"S{WINDOW}").reshape(-1))
+    least = [owner.copy() for owner in owned]
+    for i, mine in enumerate(strings):
+        for j, others in enumerate(strings):
+            if i != j:
+                place = np.minimum(np.searchsorted(others, mine), len(others) - 1)
+                same = others[place] == mine
+                least[i][same] = np.minimum(least[i][same], owned[j][place[same]])
+    result = []
+    for (ranks, counts), owner in zip(found, least, strict=True):
+        by_window, ends = owner[ranks], np.cumsum(counts)
+        result += [by_window[a:b] for a, b in zip(ends - counts, ends, strict=True)]
     return result
 
 
@@ -204,11 +177,19 @@ def _resolve(shard: pa.Table) -> pa.Table:
     piece, low, spread, sizes = np.concatenate(facts, axis=1)
     data, offsets = np.concatenate(texts), np.concatenate([[0], np.cumsum(sizes)])
     high = low + spread
-    order = np.argsort(piece, kind="stable")
+    order = np.argsort(piece)
     first = np.flatnonzero(np.concatenate([[True], piece[order][1:] != piece[order][:-1]]))
     low, high = np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
     at = order[first]
-    owners = window_owners([data[offsets[i]:offsets[i + 1]] for i in at], low)
+    part = piece[at] >> (64 - PART_BITS)
+    bounds = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(at)]])
+    runs = [_owned_runs([data[offsets[i]:offsets[i + 1]] for i in at[a:b]], piece[at[a:b]], low[a:b], high[a:b])
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.concat_tables(runs)
+
+
+def _owned_runs(texts: list[np.ndarray], piece: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.Table:
+    owners = window_owners(texts, low)
     counts = np.array([len(o) for o in owners], dtype=np.int64)
     flat = np.concatenate(owners)
     starts = np.cumsum(counts) - counts
@@ -219,7 +200,7 @@ def _resolve(shard: pa.Table) -> pa.Table:
     which = np.searchsorted(starts, begin, side="right") - 1
     keep = flat[begin] < high[which]
     begin, end, which = begin[keep], end[keep], which[keep]
-    return pa.table({"piece": piece[at][which], "owner": flat[begin], "first": (begin - starts[which]).astype(np.int32),
+    return pa.table({"piece": piece[which], "owner": flat[begin], "first": (begin - starts[which]).astype(np.int32),
                      "last": (end - 1 - starts[which]).astype(np.int32)})
 
 
@@ -240,7 +221,9 @@ def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 6 << 20
         keep = (shared.value[address >> np.uint64(3)] >> (np.uint8(7) - (address & np.uint64(7)).astype(np.uint8))) & 1 > 0
         starts, ends, anchor = starts[keep], (starts + counts + WINDOW - 1)[keep], anchor[keep]
         row = np.searchsorted(offsets, starts, side="right") - 1
-        return data, starts, ends, anchor, row, starts - offsets[row], span_hashes(data, starts, ends).view(np.int64)
+        part = anchor // np.uint64(n_shards) << np.uint64(64 - PART_BITS)
+        piece_id = (part | span_hashes(data, starts, ends) >> np.uint64(PART_BITS)).view(np.int64)
+        return data, starts, ends, anchor, row, starts - offsets[row], piece_id
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -251,12 +234,14 @@ def repeated_spans(rows: DataFrame, total_bytes: int, shard_bytes: int = 6 << 20
             at, sizes = order[first], (ends - starts)[order[first]]
             low, high = (f.reduceat(doc[order], first) if len(first) else doc[:0] for f in (np.minimum, np.maximum))
             shard = (anchor[at] % np.uint64(n_shards)).astype(np.int64)
+            by_shard = np.argsort(shard, kind="stable")
+            bounds = np.append(np.flatnonzero(np.diff(shard[by_shard], prepend=-1)), len(shard))
             packed = []
-            for number in np.unique(shard):
-                mine = np.flatnonzero(shard == number)
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                mine = by_shard[a:b]
                 facts = np.concatenate([piece[at[mine]], low[mine], high[mine] - low[mine], sizes[mine]])
                 raw = facts.tobytes() + gather(data, starts[at[mine]], sizes[mine]).tobytes()
-                packed.append((int(number), len(mine), len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
+                packed.append((int(shard[mine[0]]), len(mine), len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(PACKED.names, values, strict=True)) for values in packed], schema=PACKED)
 

@@ -78,6 +78,15 @@ def test_passages_found_across_parts(monkeypatch):
         assert owners.tolist() == [least[text[i:i + 50].tobytes()] for i in range(len(text) - 49)]
 
 
+def test_windows_rank_by_their_bytes():
+    # Made-up bytes of two letters with a long repeat, so that many windows are equal or differ late.
+    letters = np.random.default_rng(3).integers(97, 99, 700, dtype=np.uint8)
+    data = np.concatenate([letters, letters[:300], np.full(200, 97, np.uint8)])
+    windows = np.arange(0, len(data) - 49, 3)
+    order = {w: i for i, w in enumerate(sorted({data[i:i + 50].tobytes() for i in windows}))}
+    assert repeated_passages.window_ranks(data, windows).tolist() == [order[data[i:i + 50].tobytes()] for i in windows]
+
+
 def test_near_duplicates(documents, no_documents):
     found = {i: r["class_id"] for i, r in by_id(near_duplicates.duplicate_classes(documents)).items()}
     assert found == {i: {2: 1, 3: 1, 14: 1, 13: 12}.get(i, i) for i in found}
