@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from harrow.plans import estimator as E
 
@@ -197,6 +198,31 @@ def test_many_small_files_are_shared_out_among_tasks(spark, scratch):
     assert len(files) == 350 and len({name[:10] for name in files}) == 4
 
 
+def test_each_path_gets_one_file_under_its_name(spark, scratch):
+    at = dt.datetime(2026, 1, 1)
+    names = ["a b/é%41=1.csv", "None/{x}:'y'?[#]^*\"\\.csv", "plain.csv"]
+    paths = spark.createDataFrame([(i, at, name) for i, name in enumerate(names)],
+                                  "request_id long, received_at timestamp_ntz, path string")
+    rows = spark.createDataFrame([(0, "job,é", store, "70+", 3, at) for store in ("S2", "S1")],
+                                 "request_id long, JobId string, store string, age_Group string, cnt long, "
+                                 "CreatedDate timestamp_ntz")
+    for target in (f"{scratch}/plain", f"file://{scratch}/named"):
+        for mode in ("errorifexists", "overwrite"):
+            E.write_estimate_files(paths, rows, target, mode)
+        with pytest.raises(AnalysisException):
+            E.write_estimate_files(paths, rows, target)
+        found = {}
+        for r in spark.read.text(target).select("path", "value").collect():
+            found.setdefault(r.path, []).append(r.value)
+        header, day = "JobId,store,age_Group,cnt,CreatedDate", "2026-01-01 00:00:00.000000"
+        assert found == {names[0]: [header, f'"job,é",S1,70+,3,{day}', f'"job,é",S2,70+,3,{day}'],
+                         names[1]: [header], names[2]: [header]}
+    # Nothing lies beside the files but the mark that all are written.
+    for name in ("plain", "named"):
+        files = [file for _, _, found in os.walk(f"{scratch}/{name}") for file in found]
+        assert len(files) == 4 and "_SUCCESS" in files
+
+
 def test_band_edges(spark):
     pool = spark.createDataFrame(
         [(1, "A", 59), (2, "A", 60), (3, "A", 69), (4, "A", 70), (5, "A", 150), (6, "A", None), (7, None, 65),
