@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from harrow.plans import estimator as E
 
@@ -223,6 +224,15 @@ def test_each_path_gets_one_file_under_its_name(spark, scratch):
         assert len(files) == 4 and "_SUCCESS" in files
 
 
+def test_requests_of_one_file_are_parsed_by_several_tasks(spark):
+    # Made-up requests for the test.
+    requests = spark.range(200).coalesce(1).selectExpr(
+        "id AS request_id", f"'{E.ESTIMATE_FUNCTION}' AS function_name", "'{}' AS body")
+    parsed = E.parsed_requests(requests).persist()
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    parsed.unpersist()
+
+
 def test_band_edges(spark):
     pool = spark.createDataFrame(
         [(1, "A", 59), (2, "A", 60), (3, "A", 69), (4, "A", 70), (5, "A", 150), (6, "A", None), (7, None, 65),
