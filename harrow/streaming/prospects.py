@@ -64,7 +64,7 @@ def answer_batch(spark: SparkSession, requests: DataFrame, batch_id: int, out_ro
                  bucket: str) -> None:
     """Answer one micro-batch of requests; every output is this batch's own partition."""
     # Parsed and checked once for all of the batch's outputs.
-    requests = E.parsed_requests(requests.where(F.col("function_name") == E.ESTIMATE_FUNCTION)).persist()
+    requests = E.request_fields(E.parse_estimate_requests(requests)).persist()
     counts = spark.read.parquet(f"{out_root}/pool_counts")
     rows = E.estimate_rows(E.explode_order_segments(requests), counts, now)
     batches.write_batch(rows, f"{out_root}/estimates", batch_id)
@@ -98,7 +98,9 @@ def stream_prospect_estimates(spark: SparkSession, landing: str, pool: DataFrame
                               max_files: int = 1, wait: bool = True) -> list[StreamingQuery]:
     """Answer every request landed so far, resuming from ``checkpoint``; pool counts are taken once per start."""
     E.prospects_by_store_band(pool).write.mode("overwrite").parquet(f"{out_root}/pool_counts")
-    stream = landed_stream(spark, landing, REQUEST_SCHEMA, max_files)
+    # A landed file is read by one task; parsing its requests is the work, so they are spread first.
+    tasks = spark.sparkContext.defaultParallelism
+    stream = landed_stream(spark, landing, REQUEST_SCHEMA, max_files).repartition(tasks, "request_id")
     metadata = (
         metadata_state(stream).writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: batches.write_batch(df, f"{out_root}/metadata_updates", batch_id))
