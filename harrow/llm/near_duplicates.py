@@ -5,7 +5,8 @@ it has occurred before. A sketch keeps the two shingles with the smallest hash
 values in the order in which they stand in the text, so texts share a sketch
 only if they have the same words in the same order. Texts that share one of
 several sketches are aligned within a band, and those whose aligned shingles
-make up at least 0.8 of all shingles are linked.
+make up at least 0.8 of all shingles are linked. Short outlines of the texts rule
+out most pairs before that, and never a similar one.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from harrow.llm.components import connected_components
@@ -29,6 +31,9 @@ TABLES = 12
 # Shingles are counted by ranges of their 32-bit hashes, to tell rare ones from common ones.
 LOAD_RANGES = 1 << 20
 LOAD_WIDTH = (1 << 32) // LOAD_RANGES
+# An outline tells for this many ranges of shingles whether a text has an even or an odd number of them.
+OUTLINE_BITS = 256
+OUTLINE = "struct<size: long, " + ", ".join(f"odd{i}: long" for i in range(OUTLINE_BITS // 64)) + ">"
 
 
 def labelled_shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +75,7 @@ def order_sketches(shingles: np.ndarray, edges: np.ndarray, tables: int = TABLES
             places.append(hits[np.searchsorted(hits, begins)])
             values[places[-1]] = largest
         early, late = np.minimum(*places), np.maximum(*places)
-        found[:, table] = mix(shingles[early] * np.uint64(3) + shingles[late])
+        found[:, table] = mix(shingles[early] * np.uint64(3) + shingles[late]) ^ mix(np.array([table], dtype=np.uint64))
     return found
 
 
@@ -98,19 +103,73 @@ def aligned_share(one: np.ndarray, two: np.ndarray, least: float) -> float:
     return matched / max(total - matched, 1)
 
 
+def outlines(short: np.ndarray, edges: np.ndarray) -> pa.StructArray:
+    """For each text the number of its shingles, and for each range of them whether it holds an odd number."""
+    texts = len(edges) - 1
+    rows = np.repeat(np.arange(texts), np.diff(edges))
+    odd = np.bincount(rows * OUTLINE_BITS + short % OUTLINE_BITS, minlength=texts * OUTLINE_BITS) % 2
+    words = np.packbits(odd.astype(bool)).view(np.int64).reshape(texts, -1)
+    return pa.StructArray.from_arrays(
+        [pa.array(np.diff(edges)), *(pa.array(column) for column in words.T)],
+        ["size", *(f"odd{i}" for i in range(words.shape[1]))])
+
+
+def may_be_similar(one: str, two: str, least: float) -> Column:
+    """Whether texts with these outlines can reach a similarity of ``least``; never false for a pair that does.
+
+    Each range that holds an odd number of shingles in one text only has at
+    least one shingle that the other text lacks.
+    """
+    sizes = F.col(f"{one}.size"), F.col(f"{two}.size")
+    lacking = sum((F.bit_count(F.col(f"{one}.odd{i}").bitwiseXOR(F.col(f"{two}.odd{i}")))
+                   for i in range(OUTLINE_BITS // 64)), F.lit(0))
+    common = F.least(*sizes, (sizes[0] + sizes[1] - lacking) / 2)
+    return common >= F.lit(least / (1 + least)) * (sizes[0] + sizes[1]) - 1e-6
+
+
+def _sketch_lists(shingles: np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    sketches = order_sketches(shingles, edges).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sketches) + 1, dtype=np.int32) * TABLES),
+                                    pa.array(sketches.reshape(-1)))
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_slices(batches):
         shingles, edges = labelled_shingles(piece.column("text"))
-        filled = np.flatnonzero(np.diff(edges))
-        sketches = order_sketches(shingles, edges).view(np.int64)
+        filled = pa.array(np.flatnonzero(np.diff(edges)))
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": piece.column("doc_id").take(filled), "node": piece.column("node").take(filled),
+            "sketches": _sketch_lists(shingles, edges)})
+
+
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_slices(batches):
+        shingles, edges = labelled_shingles(piece.column("text"))
         short = (shingles >> np.uint64(32)).astype(np.uint32)
+        filled = np.flatnonzero(np.diff(edges))
         yield pa.RecordBatch.from_pydict({
-            "node": piece.column("node").take(pa.array(filled)),
-            "sketches": pa.ListArray.from_arrays(
-                pa.array(np.arange(len(filled) + 1, dtype=np.int32) * TABLES), pa.array(sketches.reshape(-1))),
+            "node": piece.column("node").take(pa.array(filled)), "sketches": _sketch_lists(shingles, edges),
+            "outline": outlines(short, edges).take(pa.array(filled)),
             "shingles": pa.array([short[edges[i]:edges[i + 1]].tobytes() for i in filled], pa.binary())})
 
 
+def texts_with_partners(texts: DataFrame) -> DataFrame:
+    """``node, sketches, outline, shingles`` of each text that shares a sketch with a different one.
+
+    Most texts share none, so only sketches are made of all of them. The
+    shingles, which take about as much room as the text, are made of the others.
+    """
+    kind = StructType([texts.schema["doc_id"], texts.schema["node"], StructField("sketches", ArrayType(LongType()))])
+    entries = written(texts.select("doc_id", "node", "text").mapInArrow(_sketched, kind), "sketches").select(
+        "doc_id", "node", F.explode("sketches").alias("sketch"))
+    shared = entries.groupBy("sketch").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
+        "low != high").select("sketch")
+    # One row of each text is enough: the one with the smallest id.
+    owners = entries.join(shared, "sketch", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    return written(texts.join(owners, ["node", "doc_id"]).select("node", "text").mapInArrow(
+        _shingled, f"node long, sketches array<long>, outline {OUTLINE}, shingles binary"), "shingles")
+
+
 def verified(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` whose texts align well enough."""
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
@@ -160,7 +219,7 @@ def shingle_loads(texts: DataFrame) -> np.ndarray:
 
 
 def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
-    """``node, root, weight, shingle, place, size`` for the rarest shingles of each text.
+    """``node, root, weight, outline, shingle, place, size`` for the rarest shingles of each text.
 
     Two texts with a similarity of ``least`` have one of these in common, since
     a text has too few others. That holds for any order that all texts share;
@@ -181,12 +240,12 @@ def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
             rows = np.repeat(np.arange(batch.num_rows), counts)
             places = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_pydict({
-                **{name: batch.column(name).take(pa.array(rows)) for name in ("node", "root", "weight")},
+                **{name: batch.column(name).take(pa.array(rows)) for name in ("node", "root", "weight", "outline")},
                 "shingle": pa.array(np.concatenate(found).astype(np.int64)), "place": pa.array(places.astype(np.int32)),
                 "size": pa.array(np.array(sizes, dtype=np.int32)[rows])})
 
-    return texts.select("node", "root", "weight", "shingles").mapInArrow(
-        listed, "node long, root long, weight long, shingle long, place int, size int")
+    return texts.select("node", "root", "weight", "outline", "shingles").mapInArrow(
+        listed, f"node long, root long, weight long, outline {OUTLINE}, shingle long, place int, size int")
 
 
 def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
@@ -198,11 +257,12 @@ def pairs_between_groups(texts: DataFrame, least: float) -> DataFrame:
         "one != two").select("shingle", F.col("best.root").alias("best"))
     rare = written(rare.join(shared, "shingle").drop("weight"), "rare_shingles")
     others = rare.where("root != best").select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "place", "size")))
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "outline", "place", "size")))
     # From the first common shingle on, the shorter rest bounds what the texts can have in common.
     enough = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= (
         F.lit(least / (1 + least)) * (F.col("size") + F.col("other_size")) - 1e-6)
-    return rare.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough).select(
+    return rare.join(others, "shingle").where(
+        (F.col("root") != F.col("other_root")) & enough & may_be_similar("outline", "other_outline", least)).select(
         F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"),
         F.least("root", "other_root").alias("one"), F.greatest("root", "other_root").alias("two")).distinct()
 
@@ -214,7 +274,7 @@ def links_between_groups(pairs: DataFrame, sketched: DataFrame, least: float) ->
     groups that are still apart then go on to more of their pairs, in the end to all.
     """
     found = None
-    for tries in (1, 8, 64, None):
+    for tries in (8, 64, None):
         place = F.row_number().over(Window.partitionBy("one", "two").orderBy(F.xxhash64("a", "b")))
         tested = pairs if tries is None else written(pairs.withColumn("place", place).where(F.col("place") <= tries), "tested")
         links = written(verified(tested, sketched, least), "similar")
@@ -234,34 +294,34 @@ def links_between_groups(pairs: DataFrame, sketched: DataFrame, least: float) ->
 
 
 def text_groups(texts: DataFrame, least: float = 0.8) -> DataFrame:
-    """``node, root`` for the texts (columns ``node``, ``text``) that are linked to another one, directly or not.
+    """``node, root`` for the texts (columns ``doc_id``, ``node``, ``text``) that are linked to another one, directly or not.
 
     Texts that share a sketch are compared with two of them. That links most
     of a group. Where a sketch still holds texts of
     several groups, texts of different groups that have a rare shingle in common
     are compared until the groups are joined, so no near copy is left out.
     """
-    sketched = written(texts.select("node", "text").mapInArrow(
-        _sketched, "node long, sketches array<long>, shingles binary"), "sketches")
-    entries = sketched.select("node", F.posexplode("sketches").alias("table", "sketch"))
-    # One order for all tables, so that the same texts meet the same two everywhere and are aligned once.
-    drawn = F.struct(F.xxhash64("node").alias("draw"), "node")
-    centres = entries.groupBy("table", "sketch").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where(
-        "low.node != high.node").select("table", "sketch", F.explode(F.array("low.node", "high.node")).alias("centre"))
-    pair = (F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-    tried = written(entries.join(centres, ["table", "sketch"]).where("node != centre").select(*pair).distinct(),
-                    "candidates")
-    links = written(verified(tried, sketched, least), "similar")
+    shingled = texts_with_partners(texts)
+    entries = shingled.select("node", "outline", F.explode("sketches").alias("sketch"))
+    # One order for all sketches, so that the same texts meet the same two everywhere and are aligned once.
+    drawn = F.struct(F.xxhash64("node").alias("draw"), "node", "outline")
+    centres = entries.groupBy("sketch").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where(
+        "low.node != high.node").select("sketch", F.explode(F.array("low", "high")).alias("centre"))
+    met = entries.join(centres, "sketch").where(
+        (F.col("node") != F.col("centre.node")) & may_be_similar("outline", "centre.outline", least))
+    tried = written(met.select(F.least("node", "centre.node").alias("a"),
+                               F.greatest("node", "centre.node").alias("b")).distinct(), "candidates")
+    links = written(verified(tried, shingled, least), "similar")
     groups = connected_components(links)
-    entries = entries.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = entries.groupBy("table", "sketch").agg(F.min("root").alias("one"), F.max("root").alias("two")).where(
-        "one != two").select("table", "sketch")
+    entries = entries.select("node", "sketch").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = entries.groupBy("sketch").agg(F.min("root").alias("one"), F.max("root").alias("two")).where(
+        "one != two").select("sketch")
     weights = groups.groupBy("root").agg(F.count("*").alias("weight"))
-    rest = entries.join(mixed, ["table", "sketch"]).select("node", "root").distinct().join(weights, "root", "left").fillna(
-        1, ["weight"]).join(sketched.select("node", "shingles"), "node")
+    rest = entries.join(mixed, "sketch").select("node", "root").distinct().join(weights, "root", "left").fillna(
+        1, ["weight"]).join(shingled.select("node", "outline", "shingles"), "node")
     fresh = written(pairs_between_groups(written(rest, "mixed_texts"), least).join(tried, ["a", "b"], "left_anti"),
                     "candidates")
-    return connected_components(links.union(links_between_groups(fresh, sketched, least)))
+    return connected_components(links.union(links_between_groups(fresh, shingled, least)))
 
 
 def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -273,11 +333,8 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select("doc_id", F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(text)).alias("node"))
-    owners = documents.select("doc_id", F.xxhash64("text").alias("node")).groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
-    # One row of each text is sketched: the one with the smallest id.
-    firsts = documents.select("doc_id", "text", F.xxhash64("text").alias("node")).join(owners, ["node", "doc_id"])
-    roots = text_groups(firsts, least)
+    named = documents.where("doc_id is not null")
+    roots = text_groups(named.select("doc_id", "text", F.xxhash64("text").alias("node")), least)
     grouped = written(rows.join(roots, "node", "left").select(
         "doc_id", F.coalesce("root", "node").alias("class")), "classes")
     names = grouped.where("class is not null").groupBy("class").agg(

@@ -308,3 +308,21 @@ def test_no_similar_pair_ends_in_two_classes(spark):
         for j in range(i):
             if near_duplicates.aligned_share(one, sequences[j], 0.8) >= 0.8:
                 assert found[i] == found[j], (i, j)
+
+
+def test_texts_with_one_common_passage_are_not_aligned(spark, monkeypatch):
+    # Made-up words: 60 texts that have a passage in common and nothing else, and a near copy of the first.
+    draw = random.Random(5)
+    passage = " ".join(f"common{i}" for i in range(40))
+    texts = [passage + " " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(60)]
+    texts.append(texts[0] + " end")
+    compared = []
+
+    def counted(pairs, *rest, verified=near_duplicates.verified):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    found = by_id(near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [i for i, row in found.items() if row["class_id"] != i] == [60]
+    assert sum(compared) == 1
