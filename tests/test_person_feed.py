@@ -278,3 +278,16 @@ def test_persons_under_several_names(spark):
     assert set(found) == {"doe", "roe"}
     assert found["doe"].in_master and found["doe"].last_export is None and not found["doe"].is_latest
     assert not found["roe"].in_master and found["roe"].is_latest
+
+
+def test_history_carries_tracked_columns_only(spark, scratch):
+    # Made-up persons for the test: one day brings more spellings of the same values than are listed, then a lower new one.
+    day = dt.date(2026, 1, 5)
+    towns = ["town", "Town", "tOwn", "toWn", "towN", "TOWN"]
+    master, clean = frames(spark, [master_row(1, "7", "Doe", "Sam", City="Town")], [
+        clean_row(i, "7", "Doe", "Sam", City=town, SycleExportDate=day) for i, town in enumerate([*towns, "Aa"])])
+    found = P.replay_loads(master, clean, f"{scratch}/replay", columns=P.TRACKED)
+    assert found.columns == [*P.TRACKED, "first_day", "versions"]
+    assert [v["values"]["City"] for v in found.first().versions] == ["Town", "Aa"]
+    exchanged = P.values_per_load(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(" not in exchanged
